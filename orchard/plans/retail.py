@@ -795,3 +795,213 @@ def order_line_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [("intercept", float(model.intercept), r2), ("quantity", float(model.coefficients[0]), r2),
             ("price", float(model.coefficients[1]), r2)]
     return spark.createDataFrame(rows, "term string, coefficient double, r2 double")
+
+# --------------------------------------------------------------------------------------
+# Join strategies
+
+
+def salted_product_join(spark: SparkSession, data_dir: str, salts: int = 16, hot_share: float = 0.01,
+                        hot_min_rows: int = 1_000) -> DataFrame:
+    """Inner join of lines to products where one product carries a tenth of the lines.
+
+    Products holding at least ``hot_share`` of the lines are split over
+    ``salts`` sub-keys (only their product rows are replicated), so no single
+    task receives the hot product's lines.
+    """
+    from orchard.operators.joins import salted_join
+
+    lines = read_table(spark, data_dir, "order_lines").select(
+        "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal")
+    products = read_table(spark, data_dir, "products").select("product_id", "product_name", "product_category_id")
+    joined = salted_join(lines, products, "order_item_product_id", "product_id", salts=salts,
+                         share=hot_share, min_rows=hot_min_rows)
+    return joined.select("order_item_id", "order_item_product_id", "order_item_subtotal", "product_name",
+                         "product_category_id")
+
+
+SALTED_PRODUCT_JOIN_SQL = """
+SELECT l.order_item_id, l.order_item_product_id, l.order_item_subtotal, p.product_name, p.product_category_id
+FROM order_lines l JOIN products p ON l.order_item_product_id = p.product_id
+"""
+
+
+def null_key_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left join of every order row to its customer; null customer ids skip the shuffle."""
+    from orchard.operators.joins import null_bypass_left_join
+
+    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "order_customer_id", "order_status")
+    customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "customer_state", "customer_city")
+    joined = null_bypass_left_join(orders, customers, "order_customer_id", "customer_id")
+    return joined.select("order_id", "order_customer_id", "order_status", "customer_state", "customer_city")
+
+
+NULL_KEY_ORDER_JOIN_SQL = """
+SELECT o.order_id, o.order_customer_id, o.order_status, c.customer_state, c.customer_city
+FROM shop_orders o LEFT JOIN shop_customers c ON o.order_customer_id = c.customer_id
+"""
+
+
+def price_band_join(lines: DataFrame, bands: DataFrame) -> DataFrame:
+    """Attach the band whose inclusive [low, high] holds each line's unit price; null when none.
+
+    ``bands`` has columns band, low, high. Every line is kept once.
+    """
+    from orchard.operators.joins import range_lookup
+
+    points = lines.select("order_item_id", "order_item_product_price")
+    return range_lookup(points, "order_item_product_price", bands, "low", "high").select(
+        "order_item_id", "order_item_product_price", "band")
+
+# --------------------------------------------------------------------------------------
+# Documents, labels and bins
+
+
+def _xml_escape(c):
+    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
+        c = F.replace(c, F.lit(raw), F.lit(entity))
+    return c
+
+
+def order_xml_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its lines, sorted by line id, as one escaped XML document.
+
+    Lines are gathered per order on the join's partitioning; an order's lines
+    are few, so the collected list is small.
+    """
+    orders = distinct_orders(spark, data_dir)
+    lines = distinct_lines(spark, data_dir, ["order_item_product_id", "order_item_quantity", "order_item_subtotal"])
+    line_xml = F.concat(
+        F.lit('<line id="'), _xml_escape(F.col("order_item_id").cast("string")),
+        F.lit('" product="'), _xml_escape(F.col("order_item_product_id").cast("string")),
+        F.lit('" quantity="'), _xml_escape(F.col("order_item_quantity").cast("string")),
+        F.lit('" subtotal="'), money("order_item_subtotal").cast("string"), F.lit('"/>'))
+    grouped = (lines_with_orders(orders, lines)
+               .groupBy("order_id", "order_date", "order_status")
+               .agg(F.array_sort(F.collect_list(F.struct("order_item_id", line_xml.alias("x")))).alias("ls")))
+    status_attr = F.when(F.col("order_status").isNull(), F.lit("")).otherwise(
+        F.concat(F.lit(' status="'), _xml_escape(F.col("order_status")), F.lit('"')))
+    xml = F.concat(F.lit('<order id="'), F.col("order_id").cast("string"),
+                   F.lit('" date="'), F.date_format("order_date", "yyyy-MM-dd"), F.lit('"'), status_attr, F.lit(">"),
+                   F.array_join(F.transform("ls", lambda e: e["x"]), ""), F.lit("</order>"))
+    return grouped.select("order_id", xml.alias("xml"))
+
+
+def _duck_escape(expr: str) -> str:
+    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("''", "&apos;")):
+        expr = f"replace({expr}, '{raw}', '{entity}')"
+    return expr
+
+
+ORDER_XML_DOCUMENTS_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM shop_orders), l AS (SELECT DISTINCT * FROM order_lines)
+SELECT o.order_id,
+  '<order id="' || o.order_id || '" date="' || strftime(o.order_date, '%Y-%m-%d') || '"' ||
+  CASE WHEN o.order_status IS NULL THEN '' ELSE ' status="' || {_duck_escape('o.order_status')} || '"' END || '>' ||
+  string_agg('<line id="' || l.order_item_id || '" product="' || l.order_item_product_id || '" quantity="' ||
+             l.order_item_quantity || '" subtotal="' || CAST(CAST(l.order_item_subtotal AS DECIMAL(18,2)) AS VARCHAR)
+             || '"/>', '' ORDER BY l.order_item_id) || '</order>' AS xml
+FROM l JOIN o ON l.order_item_order_id = o.order_id
+GROUP BY o.order_id, o.order_date, o.order_status
+"""
+
+# Keyword rules of product_name_labels, tried in this order; the first rule with a
+# matching word wins. A word matches a keyword itself or the keyword plus "s".
+PRODUCT_LABEL_RULES = [
+    ("footwear", ["boot", "sneaker", "sock"]),
+    ("apparel", ["jacket", "vest", "cap", "glove"]),
+    ("camping", ["tent", "stove", "lamp", "rope", "mat", "chair"]),
+    ("water", ["kayak", "paddle"]),
+    ("sports", ["ball", "racket", "net", "board"]),
+]
+OTHER_LABEL = "other"
+
+
+def _word_pattern(words: list[str]) -> str:
+    return r"(^|[^\p{L}])(" + "|".join(words) + r")s?([^\p{L}]|$)"
+
+
+def product_name_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each product by the first keyword rule matching a word of its lower-cased name.
+
+    The rules become one chained CASE expression, evaluated inside generated code.
+    """
+    products = read_table(spark, data_dir, "products").select("product_id", "product_name")
+    name = F.lower(F.col("product_name"))
+    label = F.lit(OTHER_LABEL)
+    for rule_label, words in reversed(PRODUCT_LABEL_RULES):
+        label = F.when(name.rlike(_word_pattern(words)), F.lit(rule_label)).otherwise(label)
+    return products.select("product_id", label.alias("label"))
+
+
+PRODUCT_NAME_LABELS_SQL = ("SELECT product_id, CASE "
+                           + " ".join(f"WHEN regexp_matches(lower(product_name), '{_word_pattern(w)}') THEN '{lab}'"
+                                      for lab, w in PRODUCT_LABEL_RULES)
+                           + f" ELSE '{OTHER_LABEL}' END AS label FROM products")
+
+
+def price_rescale_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices rescaled to 0–100 within their category; the per-category range is a grouped aggregate joined back."""
+    products = (read_table(spark, data_dir, "products")
+                .select("product_id", "product_category_id", "product_price")
+                .where(F.col("product_price").isNotNull()))
+    ranges = products.groupBy("product_category_id").agg(F.min("product_price").alias("lo"),
+                                                         F.max("product_price").alias("hi"))
+    scaled = F.when(F.col("hi") != F.col("lo"),
+                    100 * (F.col("product_price") - F.col("lo")) / (F.col("hi") - F.col("lo")))
+    return products.join(ranges, "product_category_id").select(
+        "product_id", "product_category_id", "product_price", scaled.alias("scaled"))
+
+
+PRICE_RESCALE_BY_CATEGORY_SQL = """
+WITH p AS (SELECT product_id, product_category_id, product_price,
+                  MIN(product_price) OVER (PARTITION BY product_category_id) AS lo,
+                  MAX(product_price) OVER (PARTITION BY product_category_id) AS hi
+           FROM products WHERE product_price IS NOT NULL)
+SELECT product_id, product_category_id, product_price,
+       CASE WHEN hi <> lo THEN 100 * (product_price - lo) / (hi - lo) END AS scaled FROM p
+"""
+
+# Edges of product_price_bins: bin i holds prices in [edge i, edge i + 1).
+PRICE_BIN_EDGES = [0.0, 10.0, 50.0, 100.0, 500.0, float("inf")]
+
+
+def bin_of(value, edges: list[float]):
+    """0-based bin of ``value`` for half-open bins between sorted ``edges``; null outside or for null."""
+    inner = F.array(*[F.lit(e) for e in edges[1:-1]])
+    inside = (value >= F.lit(edges[0])) & (value < F.lit(edges[-1]))
+    return F.when(inside, F.size(F.filter(inner, lambda e: e <= value))).cast("int")
+
+
+def product_price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price bin by fixed edges."""
+    products = read_table(spark, data_dir, "products").select("product_id", "product_price")
+    return products.select("product_id", "product_price", bin_of(F.col("product_price"), PRICE_BIN_EDGES).alias("bin"))
+
+
+PRODUCT_PRICE_BINS_SQL = """
+SELECT product_id, product_price,
+       CAST(CASE WHEN product_price >= 0 AND product_price < 10 THEN 0 WHEN product_price >= 10 AND product_price < 50 THEN 1
+            WHEN product_price >= 50 AND product_price < 100 THEN 2 WHEN product_price >= 100 AND product_price < 500 THEN 3
+            WHEN product_price >= 500 AND product_price < 'inf'::DOUBLE THEN 4 END AS INTEGER) AS bin
+FROM products
+"""
+
+
+def status_state_chisq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson chi-square test of independence between order status and customer state.
+
+    Spark's ``ChiSquareTest`` builds the contingency table from (state, status)
+    counts, so only the table's cells reach the driver.
+    """
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.stat import ChiSquareTest
+
+    orders = distinct_orders(spark, data_dir).select("order_customer_id", status_or_none("order_status").alias("status"))
+    customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "customer_state")
+    pairs = orders.join(customers, orders["order_customer_id"] == customers["customer_id"]).select("status", "customer_state")
+    indexed = StringIndexer(inputCols=["status", "customer_state"], outputCols=["label", "state_index"]).fit(pairs).transform(pairs)
+    features = VectorAssembler(inputCols=["state_index"], outputCol="features").transform(indexed)
+    test = ChiSquareTest.test(features, "features", "label", flatten=True)
+    return test.select(F.col("statistic").cast("double").alias("statistic"),
+                       F.col("degreesOfFreedom").cast("int").alias("dof"),
+                       F.col("pValue").cast("double").alias("p_value"))
