@@ -97,6 +97,12 @@ def device_watermark_counts(spark: SparkSession, source_dir: str, work_dir: str,
 # Sequence-dependent state
 
 
+def _stack(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    """Concatenate, skipping empty frames (an empty frame has no column types to contribute)."""
+    full = [f for f in frames if len(f)]
+    return pd.concat(full, ignore_index=True) if full else frames[-1].iloc[0:0]
+
+
 def _ts(ns: pd.Series) -> pd.Series:
     return pd.to_datetime(ns // 1000, unit="us")
 
@@ -116,7 +122,7 @@ def _activity_runs(key, batches, state):
     if boundary is not None:
         keys = list(zip(new["creation_time"], new["device"], new["reading_index"]))
         new = new[[k > boundary for k in keys]]
-    cand = (pd.concat([run, new], ignore_index=True).drop_duplicates(["device", "reading_index"])
+    cand = (_stack([run, new]).drop_duplicates(["device", "reading_index"])
             .sort_values(["creation_time", "device", "reading_index"], kind="mergesort"))
     if cand.empty:
         return
@@ -165,7 +171,7 @@ def _count_windows(key, batches, state):
         settled, g_n, g_first, g_last, g_sx, g_sy, g_sz, cts, idxs, xs, ys, zs = state.get
         buf = pd.DataFrame({"creation_time": list(cts), "reading_index": list(idxs), "x": list(xs), "y": list(ys),
                             "z": list(zs)})
-    buf = (pd.concat([buf, new], ignore_index=True).drop_duplicates(["reading_index"])
+    buf = (_stack([buf, new]).drop_duplicates(["reading_index"])
            .sort_values(["creation_time", "reading_index"], kind="mergesort").reset_index(drop=True))
     pos = settled + buf.index.to_numpy()
     total = settled + len(buf)
@@ -231,7 +237,7 @@ def _sessions(key, batches, state):
         open_s = [no, start, last, n, set(gts), sx] if has else None
         buf = pd.DataFrame({"creation_time": list(cts), "device": list(devs), "reading_index": list(idxs),
                             "gt": list(bgts), "x": list(xs)})
-    buf = (pd.concat([buf, new], ignore_index=True).drop_duplicates(["device", "reading_index"])
+    buf = (_stack([buf, new]).drop_duplicates(["device", "reading_index"])
            .sort_values(["creation_time", "device", "reading_index"], kind="mergesort").reset_index(drop=True))
     watermark_ns = state.getCurrentWatermarkMs() * 1_000_000
 
@@ -281,3 +287,15 @@ def device_timeout_sessions(spark: SparkSession, source_dir: str, work_dir: str)
                                             "session_end timestamp, readings bigint, activities array<string>, mean_x double")
     return latest_per_key(rows, ["user_name", "session_no"]).select(
         "user_name", "session_no", "session_start", "session_end", "readings", "activities", "mean_x")
+
+
+def score_readings(spark: SparkSession, source_dir: str, work_dir: str, model_path: str) -> DataFrame:
+    """Score streamed held-out readings (reading_index divisible by 5) with a saved activity pipeline."""
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+    readings = unique_readings(spark, source_dir).where(
+        F.col("gt").isNotNull() & (F.col("reading_index") % 5 == 0)).select("device", "reading_index", "gt", "x", "y", "z")
+    scored = model.transform(readings).select("device", "reading_index", "gt", F.col("predicted_gt").alias("prediction"))
+    run_available(scored, f"{work_dir}/out", f"{work_dir}/checkpoint")
+    return landed(spark, f"{work_dir}/out", "device string, reading_index bigint, gt string, prediction string").drop("batch")
