@@ -23,10 +23,13 @@ def whitespace_tokens(text: Column | str) -> Column:
     return F.filter(parts, lambda t: F.length(t) > 0)
 
 
-def characters(text: Column | str, pattern: str = "(?s).") -> Column:
-    """Code points of a text matching ``pattern`` (one array element per code point)."""
+def characters(text: Column | str, pattern: str | None = None) -> Column:
+    """Code points of a text (one array element per code point), optionally only those matching ``pattern``."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(c, F.lit(pattern), 0)
+    if pattern is not None:
+        return F.regexp_extract_all(c, F.lit(pattern), 0)
+    return F.when(F.length(c) > 0, F.transform(F.sequence(F.lit(1), F.length(c)), lambda i: F.substring(c, i, 1))) \
+        .otherwise(F.array().cast("array<string>"))
 
 
 def adjacent_pairs(tokens: Column, sep: str = " ") -> Column:

@@ -52,7 +52,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int = 10, reset: flo
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = ids.join(sent, "id", "left").select(
             "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-        ranks = _cut(ranks, i)
+        ranks = _cut(ranks, i, every=5)
     return ranks
 
 

@@ -31,7 +31,9 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value
     nulls first) and then by ``tiebreak``. Pass tie-break columns that make the
     order total whenever positions of tied rows matter. ``size_col`` gets the
     group's row count. The broadcast tables hold at most
-    ``rows / split_rows`` groups times ``pieces`` bounds.
+    ``rows / split_rows`` groups times ``pieces`` bounds. When no group exceeds
+    ``split_rows`` (checked with one small aggregation) a plain window per
+    group is used.
     """
     groups = list(group_cols) or [_GROUP]
     base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
@@ -39,6 +41,13 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value
 
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > split_rows).select(*groups)
+    order = [F.col(_SORT).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    if hot.limit(1).count() == 0:
+        # No group needs splitting: one window per group gives positions and sizes.
+        whole = Window.partitionBy(*groups)
+        out = (base.withColumn(pos_col, (F.row_number().over(whole.orderBy(*order)) - 1).cast("long"))
+               .withColumn(size_col, F.count(F.lit(1)).over(whole).cast("long")).drop(_SORT))
+        return out if group_cols else out.drop(_GROUP)
     fractions = [i / pieces for i in range(1, pieces)]
     bounds = (base.join(F.broadcast(hot), groups, "left_semi")
               .groupBy(*groups)
@@ -48,7 +57,6 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value
     pieced = (base.join(F.broadcast(bounds), groups, "left")
               .withColumn(_PIECE, piece).drop("_bounds"))
 
-    order = [F.col(_SORT).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     ranked = pieced.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*groups, _PIECE).orderBy(*order)) - 1)
     counts = pieced.groupBy(*groups, _PIECE).agg(F.count(F.lit(1)).alias("_cnt"))

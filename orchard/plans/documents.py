@@ -8,7 +8,7 @@ task, never one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.text import WHITESPACE, adjacent_pairs, characters, strip_spaces, whitespace_tokens
@@ -16,7 +16,15 @@ from orchard.tables import read_table
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    """doc_id and text, spread over at least the cluster's default parallelism.
+
+    Tokenising long texts is CPU-bound; a data set stored in a few large files
+    would otherwise be processed by a few tasks. Many input files leave the
+    scan as it is.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    wanted = spark.sparkContext.defaultParallelism
+    return docs.repartition(wanted) if docs.rdd.getNumPartitions() < wanted else docs
 
 
 def word_count(spark: SparkSession, data_dir: str, min_length: int = 3, min_count: int = 2) -> DataFrame:
@@ -54,9 +62,9 @@ def anagrams(spark: SparkSession, data_dir: str, min_length: int = 2) -> DataFra
              .select(F.lower("w").alias("word")).where(F.length("word") >= min_length))
     counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     signed = counted.withColumn("signature", F.array_join(F.array_sort(characters("word")), ""))
-    groups = (signed.groupBy("signature").agg(F.count(F.lit(1)).alias("words"))
-              .where(F.col("words") >= 2).select("signature"))
-    return signed.join(groups, "signature", "left_semi").select("signature", "word", "occurrences")
+    # A signature's group holds only permutations of one multiset of characters, so a window per signature is small.
+    sized = signed.withColumn("words", F.count(F.lit(1)).over(Window.partitionBy("signature")))
+    return sized.where(F.col("words") >= 2).select("signature", "word", "occurrences")
 
 
 def tf_idf(spark: SparkSession, data_dir: str, word_length_threshold: int = 2) -> DataFrame:
@@ -71,7 +79,9 @@ def tf_idf(spark: SparkSession, data_dir: str, word_length_threshold: int = 2) -
     tokens = docs.select("doc_id", F.explode(whitespace_tokens("text")).alias("token")).where(
         F.length("token") > word_length_threshold)
     tf = tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    # Counting the tf column (never null) keeps both branches on the same tf aggregate,
+    # so its exchange is reused and the texts are tokenised once.
+    df = tf.groupBy("token").agg(F.count("tf").alias("df"))
     return tf.join(df, "token").select(
         "doc_id", "token", "tf", (F.col("tf") * F.log10(F.lit(float(n_docs)) / F.col("df"))).alias("tf_idf"))
 
