@@ -44,15 +44,16 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int = 10, reset: flo
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-    ids = vertices.select("id").distinct()
+    # The weighted edges and the vertex ids do not change between rounds: materialise them once.
+    weighted = _cut(e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")), 0)
+    ids = _cut(vertices.select("id").distinct(), 0)
     ranks = ids.withColumn("rank", F.lit(1.0))
     for i in range(1, rounds + 1):
         sent = (weighted.join(ranks, weighted["src"] == ranks["id"])
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = ids.join(sent, "id", "left").select(
             "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-        ranks = _cut(ranks, i, every=5)
+        ranks = _cut(ranks, i, every=2)
     return ranks
 
 
