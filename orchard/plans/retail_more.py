@@ -188,3 +188,37 @@ SELECT upper(trim(o.order_status)) AS status, strftime(o.order_date, '%Y-%m') AS
        CAST(SUM(CAST(l.order_item_subtotal AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS revenue
 FROM l JOIN o ON l.order_item_order_id = o.order_id GROUP BY 1, 2
 """
+
+
+def approx_line_totals(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """Estimated number, total and mean of line subtotals from a seeded hash sample, with 95% intervals.
+
+    The sample is chosen by a hash of the line id, so it does not depend on
+    partitioning; count and total are scaled by 1 / ``fraction``.
+    """
+    lines = read_table(spark, data_dir, "order_lines").select("order_item_id", "order_item_subtotal") \
+        .dropDuplicates(["order_item_id"])
+    draw = F.pmod(F.xxhash64("order_item_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    s = lines.where(draw < fraction).agg(F.count(F.lit(1)).alias("n"), F.sum("order_item_subtotal").alias("t"),
+                                         F.avg("order_item_subtotal").alias("m"),
+                                         F.stddev_samp("order_item_subtotal").alias("sd"))
+    z = 1.96
+    n, t, m, sd = F.col("n"), F.col("t"), F.col("m"), F.coalesce(F.col("sd"), F.lit(0.0))
+    count_half = z * F.sqrt(n * (1 - fraction)) / fraction
+    sum_half = z * F.sqrt(n * (1 - fraction) * (sd * sd + m * m)) / fraction
+    mean_half = z * sd / F.sqrt(n)
+    return s.select(F.explode(F.array(
+        F.struct(F.lit("count").alias("measure"), (n / fraction).alias("estimate"), count_half.alias("half_width")),
+        F.struct(F.lit("sum").alias("measure"), (t / fraction).alias("estimate"), sum_half.alias("half_width")),
+        F.struct(F.lit("mean").alias("measure"), m.alias("estimate"), mean_half.alias("half_width")))).alias("e")) \
+        .select("e.measure", "e.estimate", (F.col("e.estimate") - F.col("e.half_width")).alias("low"),
+                (F.col("e.estimate") + F.col("e.half_width")).alias("high"))
+
+
+def status_state_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contingency table of normalised order status against customer state (one column per state)."""
+    orders = distinct_orders(spark, data_dir).select(
+        "order_customer_id", F.coalesce(status_code("order_status"), F.lit("NONE")).alias("status"))
+    customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "customer_state")
+    pairs = orders.join(customers, orders["order_customer_id"] == customers["customer_id"])
+    return pairs.stat.crosstab("status", "customer_state")

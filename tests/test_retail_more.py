@@ -30,3 +30,20 @@ def test_compaction_keeps_rows_in_date_ranges(spark, tiny_dir):
     ranges = sorted((f.first_date, f.last_date) for f in files)
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+
+
+def test_approx_totals_cover_exact(spark, tiny_dir):
+    exact = duck(tiny_dir).execute(
+        "SELECT COUNT(*) n, SUM(order_item_subtotal) t, AVG(order_item_subtotal) m FROM (SELECT DISTINCT * FROM order_lines)"
+    ).fetchall()[0]
+    got = {r.measure: r for r in retail_more.approx_line_totals(spark, tiny_dir, fraction=0.3).collect()}
+    for name, value in zip(["count", "sum", "mean"], exact):
+        assert got[name].low <= value <= got[name].high, (name, got[name], value)
+
+
+def test_crosstab_counts(spark, tiny_dir):
+    table = retail_more.status_state_crosstab(spark, tiny_dir)
+    total = sum(sum(v for k, v in r.asDict().items() if k != "status_customer_state") for r in table.collect())
+    n = duck(tiny_dir).execute("""SELECT COUNT(*) FROM (SELECT DISTINCT * FROM shop_orders) o
+                                  JOIN shop_customers c ON c.customer_id = o.order_customer_id""").fetchall()[0][0]
+    assert total == n
