@@ -79,9 +79,9 @@ def tf_idf(spark: SparkSession, data_dir: str, word_length_threshold: int = 2) -
     tokens = docs.select("doc_id", F.explode(whitespace_tokens("text")).alias("token")).where(
         F.length("token") > word_length_threshold)
     tf = tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf"))
-    # Counting the tf column (never null) keeps both branches on the same tf aggregate,
-    # so its exchange is reused and the texts are tokenised once.
-    df = tf.groupBy("token").agg(F.count("tf").alias("df"))
+    # Summing least(tf, 1) (1 per document) reads the tf column, so both branches share the same tf
+    # aggregate, its exchange is reused and the texts are tokenised once.
+    df = tf.groupBy("token").agg(F.sum(F.least(F.col("tf"), F.lit(1))).alias("df"))
     return tf.join(df, "token").select(
         "doc_id", "token", "tf", (F.col("tf") * F.log10(F.lit(float(n_docs)) / F.col("df"))).alias("tf_idf"))
 
