@@ -156,3 +156,105 @@ def trade_reader_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             ("DROPMALFORMED", int(dropped), 0),
             ("FAILFAST", int(counts["rows"]) if failfast_ok else 0, 0 if failfast_ok else int(counts["corrupt"]))]
     return spark.createDataFrame(rows, "mode string, rows bigint, corrupt bigint")
+
+
+def line_partition_profile(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Rows per partition when order lines are laid out by product hash, by product range, or round robin.
+
+    Shows how a hot product concentrates rows in one hash partition, which is
+    why joins on the product id are salted.
+    """
+    lines = read_table(spark, data_dir, "order_lines").select("order_item_id", "order_item_product_id")
+    layouts = {
+        "hash_product": lines.repartition(partitions, "order_item_product_id"),
+        "range_product": lines.repartitionByRange(partitions, "order_item_product_id"),
+        "round_robin": lines.repartition(partitions),
+    }
+    parts = [df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+             .withColumn("layout", F.lit(name)) for name, df in layouts.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("layout", "partition", "rows")
+
+
+def status_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot encoding of each distinct order's normalised status (indexed by frequency, the rarest dropped)."""
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+    from pyspark.ml.functions import vector_to_array
+
+    from orchard.functions.retail import status_or_none
+    from orchard.plans.retail import distinct_orders
+
+    orders = distinct_orders(spark, data_dir).select("order_id", status_or_none("order_status").alias("status"))
+    indexed = StringIndexer(inputCol="status", outputCol="status_index",
+                            stringOrderType="frequencyDesc").fit(orders).transform(orders)
+    encoded = OneHotEncoder(inputCols=["status_index"], outputCols=["v"]).fit(indexed).transform(indexed)
+    return encoded.select("order_id", "status", F.col("status_index").cast("int").alias("status_index"),
+                          vector_to_array("v").alias("one_hot"))
+
+
+def embedding_feature_selection(spark: SparkSession, data_dir: str, top: int = 8) -> DataFrame:
+    """Every embedding position's one-way ANOVA F statistic against the label, with its p-value, and the
+    ``top`` positions Spark's univariate selector keeps (continuous features, categorical label).
+
+    The F statistics come from per-(position, label) counts, means and
+    variances aggregated across the cluster; only one row per position remains.
+    """
+    from pyspark.ml.feature import UnivariateFeatureSelector
+
+    from orchard.operators.correlation import regularized_beta
+    from orchard.plans.models import _with_vector, clean_vectors
+
+    vectors = clean_vectors(spark, data_dir).where(F.col("label").isNotNull())
+    data = _with_vector(vectors).withColumn("y", F.col("label").cast("double"))
+    selector = (UnivariateFeatureSelector(featuresCol="features", labelCol="y", outputCol="selected",
+                                          selectionMode="numTopFeatures")
+                .setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(top).fit(data))
+    chosen = set(selector.selectedFeatures)
+    long = vectors.select("label", F.posexplode("values").alias("position", "v"))
+    groups = long.groupBy("position", "label").agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"),
+                                                   F.var_pop("v").alias("vp"))
+    stats = groups.groupBy("position").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("grand"),
+        F.collect_list(F.struct("n", "m", "vp")).alias("g")).collect()
+    rows = []
+    for r in stats:
+        n, k = int(r["n"]), int(r["k"])
+        ssb = sum(g["n"] * (g["m"] - r["grand"]) ** 2 for g in r["g"])
+        ssw = sum(g["n"] * g["vp"] for g in r["g"])
+        f = (ssb / (k - 1)) / (ssw / (n - k)) if k > 1 and n > k and ssw > 0 else None
+        p = regularized_beta((n - k) / 2.0, (k - 1) / 2.0, (n - k) / (n - k + (k - 1) * f)) if f is not None else None
+        rows.append((int(r["position"]), f, p, int(r["position"]) in chosen))
+    return spark.createDataFrame(rows, "position int, f_value double, p_value double, selected boolean")
+
+
+def order_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its lines (sorted by line id) as one JSON document."""
+    from orchard.plans.retail import distinct_lines, distinct_orders, lines_with_orders
+
+    orders = distinct_orders(spark, data_dir)
+    lines = distinct_lines(spark, data_dir, ["order_item_product_id", "order_item_quantity", "order_item_subtotal"])
+    grouped = (lines_with_orders(orders, lines)
+               .groupBy("order_id", "order_date", "order_customer_id", "order_status")
+               .agg(F.array_sort(F.collect_list(F.struct(
+                   F.col("order_item_id").alias("id"), F.col("order_item_product_id").alias("product"),
+                   F.col("order_item_quantity").alias("quantity"),
+                   F.col("order_item_subtotal").cast("decimal(18,2)").alias("subtotal")))).alias("lines")))
+    doc = F.to_json(F.struct(F.col("order_id").alias("id"), F.date_format("order_date", "yyyy-MM-dd").alias("date"),
+                             F.col("order_customer_id").alias("customer"), F.col("order_status").alias("status"),
+                             "lines"))
+    return grouped.select("order_id", doc.alias("json"))
+
+
+ORDER_DOCUMENT_SCHEMA = ("id bigint, date string, customer bigint, status string, "
+                         "lines array<struct<id: bigint, product: bigint, quantity: int, subtotal: decimal(18,2)>>")
+
+
+def flatten_order_documents(documents: DataFrame, json_col: str = "json") -> DataFrame:
+    """JSON order documents back to one flat row per line (order columns prefixed ``order_``)."""
+    parsed = documents.select(F.from_json(json_col, ORDER_DOCUMENT_SCHEMA).alias("d"))
+    lines = parsed.select("d.id", "d.date", "d.customer", "d.status", F.explode("d.lines").alias("l"))
+    return lines.select(F.col("id").alias("order_id"), F.col("date").alias("order_date"),
+                        F.col("customer").alias("order_customer"), F.col("status").alias("order_status"),
+                        *[F.col(f"l.{c}").alias(f"line_{c}") for c in ("id", "product", "quantity", "subtotal")])

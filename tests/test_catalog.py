@@ -46,3 +46,35 @@ def test_reader_modes(spark, tiny_dir):
     assert modes["DROPMALFORMED"].rows == modes["PERMISSIVE"].rows - modes["PERMISSIVE"].corrupt
     failed = modes["PERMISSIVE"].corrupt > 0
     assert modes["FAILFAST"].rows == (0 if failed else modes["PERMISSIVE"].rows)
+
+
+def test_partition_profile_counts_every_line(spark, tiny_dir):
+    total = duck(tiny_dir).execute("SELECT COUNT(*) FROM order_lines").fetchall()[0][0]
+    rows = catalog.line_partition_profile(spark, tiny_dir).collect()
+    for layout in ("hash_product", "range_product", "round_robin"):
+        assert sum(r.rows for r in rows if r.layout == layout) == total
+
+
+def test_one_hot(spark, tiny_dir):
+    rows = catalog.status_one_hot(spark, tiny_dir).collect()
+    width = len(rows[0].one_hot)
+    for r in rows:
+        assert len(r.one_hot) == width and sum(r.one_hot) == (1.0 if r.status_index < width else 0.0)
+
+
+def test_feature_selection(spark, tiny_dir):
+    rows = catalog.embedding_feature_selection(spark, tiny_dir).collect()
+    chosen = sorted((r for r in rows if r.selected), key=lambda r: -r.f_value)
+    rest = [r for r in rows if not r.selected]
+    assert len(chosen) == 8 and min(r.f_value for r in chosen) >= max(r.f_value for r in rest)
+
+
+def test_json_documents_round_trip(spark, tiny_dir):
+    flat = catalog.flatten_order_documents(catalog.order_json_documents(spark, tiny_dir))
+    sql = """WITH o AS (SELECT DISTINCT * FROM shop_orders), l AS (SELECT DISTINCT * FROM order_lines)
+             SELECT o.order_id, strftime(o.order_date, '%Y-%m-%d') AS order_date, o.order_customer_id AS order_customer,
+                    o.order_status, l.order_item_id AS line_id, l.order_item_product_id AS line_product,
+                    l.order_item_quantity AS line_quantity, CAST(l.order_item_subtotal AS DECIMAL(18,2)) AS line_subtotal
+             FROM l JOIN o ON l.order_item_order_id = o.order_id"""
+    from tests.conftest import assert_same_rows
+    assert_same_rows(flat, duck(tiny_dir).execute(sql).df())
