@@ -98,6 +98,6 @@ def save_bucketed(spark: SparkSession, df: DataFrame, table: str, key: str, buck
     Two tables bucketed on their join keys with the same bucket count join
     without an exchange on either side.
     """
-    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(table))
     return spark.table(table)

@@ -20,7 +20,7 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_trip_parse(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Parsed trips; unreadable rows are written with their reason to a quarantine folder."""
     good, bad = parse_trips(read_table(spark, data_dir, "bike_trips"))
-    bad.write.mode("overwrite").parquet(quarantine or work_path(spark, "bike_trip_quarantine"))
+    bad.write.mode("errorifexists").parquet(quarantine or work_path(spark, "bike_trip_quarantine"))
     return good
 
 

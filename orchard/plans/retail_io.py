@@ -73,8 +73,8 @@ _JSON_OPTIONS = {"timestampFormat": _TS_FORMAT, "timestampNTZFormat": _TS_FORMAT
 
 
 def write_format(df: DataFrame, fmt: str, path: str) -> None:
-    """Write ``df`` in ``fmt`` (csv, json, orc or parquet), replacing ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` in ``fmt`` (csv, json, orc or parquet) to a new folder ``path``."""
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer.options(**_CSV_OPTIONS).csv(path)
     elif fmt == "json":
@@ -154,8 +154,10 @@ def load_curated_lines(spark: SparkSession, data_dir: str, target: str, quaranti
 
     Inputs are read with declared schemas. Valid lines are written under
     ``target`` partitioned by ``order_month`` with dynamic partition overwrite,
-    so a rerun restricted to ``month`` (yyyy-MM) replaces only that month.
-    Rejected lines go to ``quarantine`` with their reason. Returns the table.
+    so a rerun restricted to ``month`` (yyyy-MM) replaces only that month;
+    rejected lines go to ``quarantine`` with their reason, partitioned and
+    replaced the same way. These two month partitions are the only existing
+    files the job replaces. Returns the table.
     """
     base = data_dir.rstrip("/")
     orders = spark.read.schema(ORDERS_SCHEMA).parquet(f"{base}/shop_orders.parquet")
@@ -177,8 +179,10 @@ def load_curated_lines(spark: SparkSession, data_dir: str, target: str, quaranti
         month_text("order_date").alias("order_month"))
     (valid.repartition("order_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(target))
-    rejected = checked.where(F.col("reject_reason").isNotNull()).select(*lines.columns, "reject_reason")
-    rejected.write.mode("append" if month else "overwrite").parquet(quarantine)
+    rejected = checked.where(F.col("reject_reason").isNotNull()).select(
+        *lines.columns, "reject_reason", month_text("order_date").alias("order_month"))
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_month").parquet(quarantine))
     checked.unpersist()
     log.info("retail load: %s", observation.get)
     return spark.read.schema(CURATED_SCHEMA).parquet(target).select(*CURATED_COLUMNS)
@@ -236,7 +240,7 @@ def merge_order_status(target: DataFrame, changes: DataFrame, key: str = "order_
 
 def upsert_and_write(spark: SparkSession, target: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     """Merge ``changes`` into ``target``, write the merged table to ``path`` and return it."""
-    merge_order_status(target, changes).write.mode("overwrite").parquet(path)
+    merge_order_status(target, changes).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 # --------------------------------------------------------------------------------------
@@ -277,7 +281,7 @@ def run_config_etl(spark: SparkSession, config_path: str) -> DataFrame:
 
 def write_config(spark: SparkSession, config: dict, path: str) -> str:
     """Write a configuration as one JSON document under ``path`` and return the path."""
-    spark.createDataFrame([(json.dumps(config),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(json.dumps(config),)], "value string").coalesce(1).write.mode("errorifexists").text(path)
     return path
 
 

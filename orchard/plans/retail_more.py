@@ -167,7 +167,7 @@ def compact_orders(spark: SparkSession, data_dir: str, files: int = 4, target: s
     target = target or work_path(spark, "compact_orders")
     orders = distinct_orders(spark, data_dir)
     (orders.repartitionByRange(files, "order_date", "order_id").sortWithinPartitions("order_date", "order_id")
-     .write.mode("overwrite").parquet(target))
+     .write.mode("errorifexists").parquet(target))
     back = spark.read.parquet(target).withColumn("file", F.input_file_name())
     return back.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.min("order_date").alias("first_date"),
                                     F.max("order_date").alias("last_date"))
