@@ -244,3 +244,13 @@ def least_costs(edges: DataFrame, start: str) -> DataFrame:
         best = best.join(improved.select("id"), "id", "left_anti").unionByName(improved)
         best = _cut(best, i, every=1)
         frontier = improved
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """(a, b, c) for every triangle of the undirected simple graph, each listed once with a > b > c."""
+    e = undirected(edges).where(F.col("src") > F.col("dst"))
+    ab = e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    bc = e.select(F.col("src").alias("b2"), F.col("dst").alias("c"))
+    ac = e.select(F.col("src").alias("a3"), F.col("dst").alias("c3"))
+    paths = ab.join(bc, F.col("b") == F.col("b2"))
+    return paths.join(ac, (F.col("a") == F.col("a3")) & (F.col("c") == F.col("c3"))).select("a", "b", "c")

@@ -299,3 +299,14 @@ BIKE_CYCLE_MOTIFS_SQL = _parsed_sql("""
         WHERE ab.src <> ab.dst AND bc.src <> bc.dst)
 SELECT bike_id, a, b, c, trip_ab, trip_bc, trip_ca, ab_start, ca_end FROM c WHERE span = (SELECT MIN(span) FROM c)
 """)
+
+
+def station_unique_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every triangle of the undirected station graph once, as station ids a > b > c."""
+    return graph.triangles(trips(spark, data_dir).select("src", "dst"))
+
+
+STATION_UNIQUE_TRIANGLES_SQL = _parsed_sql("""
+, u AS (SELECT DISTINCT greatest(src, dst) AS a, least(src, dst) AS b FROM trips WHERE src <> dst)
+SELECT x.a, x.b, y.b AS c FROM u x JOIN u y ON y.a = x.b JOIN u z ON z.a = x.a AND z.b = y.b
+""")

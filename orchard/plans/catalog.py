@@ -258,3 +258,41 @@ def flatten_order_documents(documents: DataFrame, json_col: str = "json") -> Dat
     return lines.select(F.col("id").alias("order_id"), F.col("date").alias("order_date"),
                         F.col("customer").alias("order_customer"), F.col("status").alias("order_status"),
                         *[F.col(f"l.{c}").alias(f"line_{c}") for c in ("id", "product", "quantity", "subtotal")])
+
+
+SHOP_TABLES = ("shop_orders", "order_lines", "products", "categories", "shop_customers")
+
+
+def shop_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and row counts of the shop tables, read through temporary SQL views and the catalog.
+
+    Each table is registered as a session view under a unique name, its
+    columns are listed from the catalog and its rows counted with SQL; the
+    views are dropped afterwards.
+    """
+    import uuid
+
+    tag = uuid.uuid4().hex[:8]
+    rows = []
+    for table in SHOP_TABLES:
+        view = f"{table}_{tag}"
+        read_table(spark, data_dir, table).createOrReplaceTempView(view)
+        try:
+            count = spark.sql(f"SELECT COUNT(*) AS n FROM {view}").first()["n"]
+            for position, col in enumerate(spark.catalog.listColumns(view)):
+                rows.append((table, position, col.name, col.dataType, bool(col.nullable), int(count)))
+        finally:
+            spark.catalog.dropTempView(view)
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, "
+                                       "nullable boolean, table_rows bigint")
+
+
+def file_texts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per text file under ``root``: path, characters and lines, reading each file whole.
+
+    Suited to many small files; each file's text is one row, so very large
+    files belong to the line-by-line reader instead.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.length("value").alias("chars"),
+                        F.size(F.filter(F.split("value", "\n"), lambda x: F.length(x) > 0)).alias("lines"))

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import argparse
 import json
-import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.retail import MONEY, STATUS_CODES, money, money_sum, month_text, status_code
@@ -22,8 +21,6 @@ from orchard.plans.retail import distinct_orders
 from orchard.session import build_session, work_path
 from orchard.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Declared schemas of the raw retail tables, used instead of inference when loading.
 ORDERS_SCHEMA = "order_id bigint, order_date timestamp_ntz, order_customer_id bigint, order_status string"
 LINES_SCHEMA = ("order_item_id bigint, order_item_order_id bigint, order_item_product_id bigint, "
@@ -166,11 +163,8 @@ def load_curated_lines(spark: SparkSession, data_dir: str, target: str, quaranti
     checked = validate_lines(orders, lines, products)
     if month is not None:
         checked = checked.where(month_text("order_date") == F.lit(month))
-    # Both outputs come from one validation pass; the observation counts rows as they are written.
-    observation = Observation("retail_load")
-    checked = checked.observe(observation, F.count(F.lit(1)).alias("lines"),
-                              F.count_if(F.col("reject_reason").isNull()).alias("valid"),
-                              F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).persist()
+    # Both outputs come from one validation pass, kept for the two writes.
+    checked = checked.persist()
     valid = checked.where(F.col("reject_reason").isNull()).select(
         "order_item_id", "order_id", F.col("order_date").cast("timestamp").alias("order_date"),
         "order_customer_id", F.col("status").alias("order_status"),
@@ -184,7 +178,6 @@ def load_curated_lines(spark: SparkSession, data_dir: str, target: str, quaranti
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_month").parquet(quarantine))
     checked.unpersist()
-    log.info("retail load: %s", observation.get)
     return spark.read.schema(CURATED_SCHEMA).parquet(target).select(*CURATED_COLUMNS)
 
 

@@ -136,3 +136,61 @@ SELECT o.symbol, COUNT(*) AS n, AVG(price) AS mean_price, var_samp(price) AS var
        CASE WHEN COUNT(*) >= 2 AND var_pop(price) > 0 AND var_pop(amount) > 0 THEN corr(amount, price) END AS corr
 FROM o JOIN c USING (symbol) GROUP BY o.symbol
 """
+
+
+def symbol_price_series(spark: SparkSession, data_dir: str, level: float = 100.0) -> DataFrame:
+    """Per symbol over its daily bars: the day of the highest price, the share of days closing above ``level``,
+    the correlation of daily high with volume, the highest close and the mean close."""
+    bars = symbol_daily_bars(spark, data_dir)
+    s = bars.groupBy("symbol").agg(
+        F.min(F.struct((-F.col("high_price")).alias("h"), "trade_date")).alias("peak"),
+        F.avg(F.when(F.col("close_price") > level, 1.0).otherwise(0.0)).alias("share_days_above"),
+        F.covar_pop("high_price", F.col("volume").cast("double")).alias("_c"), F.var_pop("high_price").alias("_vh"),
+        F.var_pop(F.col("volume").cast("double")).alias("_vv"), F.max("close_price").alias("max_close"),
+        F.avg("close_price").alias("mean_close"), F.count(F.lit(1)).alias("days"))
+    corr = F.when((F.col("_vh") > 0) & (F.col("_vv") > 0), F.col("_c") / F.sqrt(F.col("_vh") * F.col("_vv")))
+    return s.select("symbol", "days", F.col("peak.trade_date").alias("peak_day"), "share_days_above",
+                    corr.alias("high_volume_corr"), "max_close", "mean_close")
+
+
+SYMBOL_PRICE_SERIES_SQL = SYMBOL_DAILY_BARS_SQL.replace("SELECT symbol, CAST(order_time AS DATE) AS trade_date", ", bars AS (SELECT symbol, CAST(order_time AS DATE) AS trade_date", 1).rstrip() + """)
+SELECT symbol, COUNT(*) AS days, arg_min(trade_date, (-high_price, trade_date)) AS peak_day,
+       AVG(CASE WHEN close_price > 100.0 THEN 1.0 ELSE 0.0 END) AS share_days_above,
+       CASE WHEN var_pop(high_price) > 0 AND var_pop(volume) > 0 THEN corr(high_price, volume) END AS high_volume_corr,
+       MAX(close_price) AS max_close, AVG(close_price) AS mean_close
+FROM bars GROUP BY 1
+"""
+
+# Layouts of the order time accepted by the lenient parser, tried in order.
+LENIENT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss"]
+
+
+def parse_money_text(text) -> F.Column:
+    """Money written with currency signs, thousands separators or spaces, as decimal(18,4); null if unreadable."""
+    cleaned = F.regexp_replace(F.trim(text), r"[^0-9.\-]", "")
+    return F.when(cleaned.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), cleaned).try_cast("decimal(18,4)")
+
+
+def trade_lenient_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade line that a lenient reading can type: fields trimmed, either date layout, money text
+    cleaned; ``strict`` tells whether the line is also valid as written."""
+    from orchard.sources.trades import parse_orders
+
+    raw = read_table(spark, data_dir, "trade_orders")
+    strict = parse_orders(raw).select("received_at", "line", F.col("valid").alias("strict"))
+    fields = F.split(F.trim("line"), ",", -1)
+
+    def field(i: int):
+        return F.trim(F.get(fields, i))
+
+    order_time = F.coalesce(*[F.try_to_timestamp(field(0), F.lit(fmt)) for fmt in LENIENT_TIME_FORMATS])
+    typed = strict.select(
+        "received_at", "line", "strict", order_time.alias("order_time"), field(1).try_cast("long").alias("order_id"),
+        field(2).try_cast("long").alias("client_id"), field(3).alias("symbol"),
+        field(4).try_cast("int").alias("amount"), parse_money_text(field(5)).alias("price"),
+        F.upper(field(6)).alias("side"))
+    ok = (F.size(fields) == 7) & F.col("order_time").isNotNull() & F.col("order_id").isNotNull() \
+        & F.col("client_id").isNotNull() & (F.length("symbol") > 0) & F.col("amount").isNotNull() \
+        & F.col("price").isNotNull() & F.col("side").isin("B", "S")
+    return typed.where(ok).select("received_at", "order_id", "order_time", "client_id", "symbol", "amount", "price",
+                                  "side", "strict")
