@@ -75,7 +75,7 @@ def tf_idf(spark: SparkSession, data_dir: str, word_length_threshold: int = 2) -
     handling splits very common tokens in the tf ⋈ df join.
     """
     docs = _documents(spark, data_dir)
-    n_docs = docs.count()
+    n_docs = read_table(spark, data_dir, "documents").count()  # from file footers, no text is read
     tokens = docs.select("doc_id", F.explode(whitespace_tokens("text")).alias("token")).where(
         F.length("token") > word_length_threshold)
     tf = tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf"))
@@ -98,7 +98,7 @@ SELECT tf.doc_id, tf.token, tf.tf, tf.tf * log10(n.n / df.df) AS tf_idf FROM tf
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and smoothed idf = ln((N + 1) / (df + 1)) of every lower-cased term."""
     docs = _documents(spark, data_dir)
-    n_docs = docs.count()
+    n_docs = read_table(spark, data_dir, "documents").count()  # from file footers, no text is read
     terms = docs.select(F.explode(F.array_distinct(whitespace_tokens(F.lower("text")))).alias("term"))
     return (terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
             .withColumn("idf", F.log((F.lit(float(n_docs)) + 1) / (F.col("df") + 1))))

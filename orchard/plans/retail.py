@@ -24,6 +24,7 @@ from orchard.functions.retail import (FINISHED_STATUSES, MONEY, MONEY_TOTAL, STA
 from orchard.operators.dedup import distinct_copies
 from orchard.operators.positions import exact_percentiles, positions_within_groups, tile_of_position
 from orchard.operators.sketches import approx_distinct_counts
+from orchard.session import checkpoint_root
 from orchard.tables import read_table
 
 ORDER_COLS = ["order_id", "order_date", "order_customer_id", "order_status"]
@@ -598,7 +599,10 @@ def order_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
 
 def top_decile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose value is strictly above the exact 90th percentile of all order values."""
-    values = order_values(spark, data_dir)
+    # Per-order values are materialised once (a reliable checkpoint): the percentile and the filter both read them,
+    # instead of joining the lines to the orders twice.
+    checkpoint_root(spark)
+    values = order_values(spark, data_dir).checkpoint(eager=True)
     p90 = exact_percentiles(values, [], "order_value", {"p90": 0.9}).first()
     if p90 is None or p90["p90"] is None:
         return values.where(F.lit(False)).select("order_id", "order_value")

@@ -79,7 +79,7 @@ def frequent_products(spark: SparkSession, data_dir: str, support: float = 0.02)
     1 / ``support`` candidates exist, so they are broadcast.
     """
     lines = read_table(spark, data_dir, "order_lines").select("order_item_id", "order_item_product_id") \
-        .dropDuplicates(["order_item_id"])
+        .dropDuplicates(["order_item_id"]).persist()
     candidates = lines.stat.freqItems(["order_item_product_id"], support).first()[0]
     n = lines.count()
     cand = spark.createDataFrame([(int(c),) for c in candidates if c is not None], "order_item_product_id bigint")
