@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from orchard.operators.positions import positions_within_groups
+from orchard.session import checkpoint_root
 
 
 def shared_pairs(values: DataFrame, item: str, subject: str, value: str) -> DataFrame:
@@ -65,6 +66,9 @@ def _average_ranks(pairs: DataFrame, side: str) -> DataFrame:
 def spearman_pairs(values: DataFrame, item: str, subject: str, value: str) -> DataFrame:
     """(item_a, item_b, n, rho): Pearson correlation of average ranks over shared subjects."""
     pairs = shared_pairs(values, item, subject, value).withColumnRenamed(subject, "subj")
+    # Both rank passes and the final join read the pairs: materialise them once.
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
     ranks = _average_ranks(pairs, "va").join(_average_ranks(pairs, "vb"), ["item_a", "item_b", "subj"])
     grouped = ranks.groupBy("item_a", "item_b").agg(*correlation_aggregates("rank_va", "rank_vb"))
     return grouped.select("item_a", "item_b", "n", correlation_from().alias("rho"))

@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import checkpoint_root
+
 _GROUP = "_grp"
 _SORT = "_sv"
 _PIECE = "_piece"
@@ -24,7 +26,7 @@ _PIECE = "_piece"
 def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value: Column,
                             tiebreak: Sequence[str] = (), pos_col: str = "pos",
                             size_col: str = "group_size", split_rows: int = 4_000_000,
-                            pieces: int = 32) -> DataFrame:
+                            pieces: int = 32, materialize: bool = False) -> DataFrame:
     """Add ``pos_col``, the 0-based position of each row within its group.
 
     Rows are ordered by ``sort_value`` (numeric, date or timestamp; ascending,
@@ -33,11 +35,15 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value
     group's row count. The broadcast tables hold at most
     ``rows / split_rows`` groups times ``pieces`` bounds. When no group exceeds
     ``split_rows`` (checked with one small aggregation) a plain window per
-    group is used.
+    group is used. The input is read more than once; pass ``materialize`` when
+    it is an expensive join or aggregate, to checkpoint it once first.
     """
     groups = list(group_cols) or [_GROUP]
     base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
     base = base.withColumn(_SORT, sort_value)
+    if materialize:
+        checkpoint_root(base.sparkSession)
+        base = base.checkpoint(eager=True)
 
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > split_rows).select(*groups)
@@ -80,6 +86,7 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     Percentile p is the value at position p·(n − 1) of the sorted non-null
     values, interpolated linearly between the two closest positions (the
     definition of Spark's ``percentile`` and DuckDB's ``quantile_cont``).
+    ``split`` passes ``split_rows``, ``pieces`` and ``materialize`` on.
     """
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import graph
 from orchard.operators.positions import exact_percentiles
-from orchard.session import work_path
+from orchard.session import checkpoint_root, work_path
 from orchard.sources.bikes import parse_trips
 from orchard.tables import read_table
 
@@ -170,7 +170,12 @@ def trip_duration_outliers(spark: SparkSession, data_dir: str, threshold: float
 
 
 def mad_outliers(df: DataFrame, group_cols: list[str], value_col: str, threshold: float = 2.0) -> DataFrame:
-    """Rows whose 0.6745 · |x − median| / MAD exceeds ``threshold`` within their group (score null when MAD is 0)."""
+    """Rows whose 0.6745 · |x − median| / MAD exceeds ``threshold`` within their group (score null when MAD is 0).
+
+    The input is checkpointed once, since both medians and the scoring read it.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     med = exact_percentiles(df, group_cols, value_col, {"_med": 0.5})
     with_med = df.join(med, group_cols).withColumn("_dev", F.abs(F.col(value_col) - F.col("_med")))
     mad = exact_percentiles(with_med, group_cols, "_dev", {"_mad": 0.5})

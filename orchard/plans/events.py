@@ -78,7 +78,7 @@ def rank_product(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l_returnflag").alias("study"), F.col("l_partkey").alias("item"), F.col("l_extendedprice").alias("value"))
     li = li.where(F.col("study").isNotNull() & F.col("item").isNotNull() & F.col("value").isNotNull())
     means = li.groupBy("study", "item").agg(F.avg("value").alias("m"))
-    ranked = positions_within_groups(means, ["study"], -F.abs(F.col("m")), ["item"])
+    ranked = positions_within_groups(means, ["study"], -F.abs(F.col("m")), ["item"], materialize=True)
     return ranked.groupBy("item").agg(F.count(F.lit(1)).alias("studies"),
                                       F.exp(F.avg(F.log(F.col("pos") + 1))).alias("rank_product"))
 
@@ -95,7 +95,7 @@ def user_versions(events: DataFrame) -> DataFrame:
     """Versioned history per user: each event a version valid from its ts to the next version's ts."""
     e = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "event_id", "user_id", "event_type", F.col("ts").cast("timestamp").alias("ts"))
-    ranked = positions_within_groups(e, ["user_id"], F.col("ts"), ["event_id", "event_type"])
+    ranked = positions_within_groups(e, ["user_id"], F.col("ts"), ["event_id", "event_type"], materialize=True)
     nxt = ranked.select(F.col("user_id").alias("u"), (F.col("pos") - 1).alias("p"), F.col("ts").alias("next_ts"))
     joined = ranked.join(nxt, (ranked["user_id"] == nxt["u"]) & (ranked["pos"] == nxt["p"]), "left")
     return joined.select("event_id", "user_id", "event_type", F.col("ts").alias("valid_from"),

@@ -564,7 +564,7 @@ def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of order value per status, without a single-task group."""
     pct = exact_percentiles(order_values(spark, data_dir), ["status"], "order_value",
-                            {"median_value": 0.5, "p90_value": 0.9}, count_col="order_count")
+                            {"median_value": 0.5, "p90_value": 0.9}, count_col="order_count", materialize=True)
     return pct.select("status", "order_count", "median_value", "p90_value")
 
 
@@ -631,7 +631,7 @@ def customer_revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = finished_lines(spark, data_dir, ["order_item_subtotal"],
                            order_filter=F.col("order_customer_id").isNotNull())
     revenue = lines.groupBy("order_customer_id").agg(money_sum("order_item_subtotal").alias("revenue"))
-    ranked = positions_within_groups(revenue, [], -F.col("revenue"), ["order_customer_id"])
+    ranked = positions_within_groups(revenue, [], -F.col("revenue"), ["order_customer_id"], materialize=True)
     return ranked.select("order_customer_id", "revenue",
                          tile_of_position(F.col("pos"), F.col("group_size"), 4).alias("quartile"))
 
@@ -702,7 +702,8 @@ def order_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = (distinct_orders(spark, data_dir).where(F.col("order_customer_id").isNotNull())
               .select("order_id", "order_customer_id", "order_date"))
-    ranked = positions_within_groups(orders, ["order_customer_id"], F.col("order_date"), ["order_id"])
+    ranked = positions_within_groups(orders, ["order_customer_id"], F.col("order_date"), ["order_id"],
+                                     materialize=True)
     prev = ranked.select(F.col("order_customer_id").alias("c"), (F.col("pos") + 1).alias("next_pos"),
                          F.col("order_id").alias("prev_order_id"), F.col("order_date").alias("prev_date"))
     joined = ranked.join(prev, (ranked["order_customer_id"] == prev["c"]) & (ranked["pos"] == prev["next_pos"]), "left")
@@ -724,7 +725,8 @@ FROM w
 def order_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free 0-based row numbers of all orders by date then id, without a one-task global window."""
     orders = distinct_orders(spark, data_dir).select("order_id", "order_date")
-    ranked = positions_within_groups(orders, [], F.col("order_date"), ["order_id"], pos_col="row_no")
+    ranked = positions_within_groups(orders, [], F.col("order_date"), ["order_id"], pos_col="row_no",
+                                     materialize=True)
     return ranked.select("order_id", F.col("order_date").cast("timestamp").alias("order_date"), "row_no")
 
 

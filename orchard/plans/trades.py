@@ -66,7 +66,7 @@ def previous_trade_price(spark: SparkSession, data_dir: str) -> DataFrame:
     and the previous order is an equi-join on position − 1.
     """
     o = trade_orders(spark, data_dir).select("order_id", "symbol", "price", "order_time")
-    ranked = positions_within_groups(o, ["symbol"], F.col("order_time"), ["order_id"])
+    ranked = positions_within_groups(o, ["symbol"], F.col("order_time"), ["order_id"], materialize=True)
     prev = ranked.select(F.col("symbol").alias("s"), (F.col("pos") + 1).alias("p"),
                          F.col("order_id").alias("prev_order_id"), F.col("price").alias("prev_price"))
     joined = ranked.join(prev, (ranked["symbol"] == prev["s"]) & (ranked["pos"] == prev["p"]), "left")
