@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from orchard.llm.common import materialise
 from orchard.tables import read_table
 
-#: Bits of an n-gram's hash in use. Buckets are ranges of the hash, so each block's sorted n-grams lie in bucket order.
-HASH_BITS = 56
+def hash_bits(buckets: int) -> int:
+    """Bits of an n-gram's hash in use: enough that about one n-gram in a million shares its hash with another.
+
+    Buckets are ranges of the hash, so each block's sorted n-grams lie in bucket order.
+    """
+    return min(63, 41 + buckets.bit_length())
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -41,8 +45,8 @@ def unpack(data: bytes) -> np.ndarray:
 class Block:
     """The words of some documents as numbers, and the n-grams that end at each word."""
 
-    def __init__(self, words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, order: int):
-        self.words, self.tokens, self.sizes = words, tokens, sizes
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, order: int, bits: int):
+        self.words, self.tokens, self.sizes, self.drop = words, tokens, sizes, np.uint64(64 - bits)
         self.document = np.repeat(np.arange(len(sizes)), sizes)
         self.place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         word = words[tokens]
@@ -55,8 +59,7 @@ class Block:
     def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Which words end an n-gram; the sorted distinct n-grams, each word's number among them, and their counts."""
         whole = np.flatnonzero(self.place >= n - 1)
-        return whole, *np.unique(self.grams[n - 1][whole] >> np.uint64(64 - HASH_BITS), return_inverse=True,
-                                 return_counts=True)
+        return whole, *np.unique(self.grams[n - 1][whole] >> self.drop, return_inverse=True, return_counts=True)
 
 
 def questions(docs: DataFrame, order: int, buckets: int, most_words: int) -> DataFrame:
@@ -67,12 +70,12 @@ def questions(docs: DataFrame, order: int, buckets: int, most_words: int) -> Dat
         tokens = np.fromiter((numbers.setdefault(w, len(numbers)) for t in texts for w in t), np.int64)
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
         sizes = np.array([len(t) for t in texts], np.int64)
-        block = Block(words, tokens, sizes, order)
+        block = Block(words, tokens, sizes, order, bits)
         yield -1 - xxhash.xxh32_intdigest(name) % buckets, name, 0, b"".join(len(p).to_bytes(8, "little") + p for p in (
             pack(words), pack(tokens), pack(sizes))), None, ids
         for n in range(1, order + 1):
             _, grams, _, counts = block.distinct(n)
-            cuts = np.searchsorted(grams, [(b << HASH_BITS) // buckets for b in range(buckets + 1)])
+            cuts = np.searchsorted(grams, [(b << bits) // buckets for b in range(buckets + 1)])
             for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
                     yield bucket, name, n, pack(np.diff(grams[a:b], prepend=np.uint64(0))), pack(counts[a:b]), None
@@ -98,7 +101,7 @@ def questions(docs: DataFrame, order: int, buckets: int, most_words: int) -> Dat
         if ids:
             yield send()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind, bits = docs.schema["doc_id"].dataType.simpleString(), hash_bits(buckets)
     id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         work, f"bucket int, block string, n int, grams binary, counts binary, ids array<{kind}>")
@@ -122,7 +125,7 @@ def answer(asked: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(answers, schema=asked.schema)
 
 
-def score_block(rows: pa.Table, order: int, backoff: float, unseen: float) -> pa.Table:
+def score_block(rows: pa.Table, order: int, bits: int, backoff: float, unseen: float) -> pa.Table:
     """Per document: words, words scored by their own frequency, and the log score up to the size of the corpus."""
     rows = sorted(rows.to_pylist(), key=lambda r: (r["n"], r["bucket"]))
     own, parts, at = rows[0], [], 0
@@ -130,7 +133,7 @@ def score_block(rows: pa.Table, order: int, backoff: float, unseen: float) -> pa
         size = int.from_bytes(own["grams"][at:at + 8], "little")
         parts.append(unpack(own["grams"][at + 8:at + 8 + size]))
         at += 8 + size
-    block = Block(parts[0], parts[1].astype(np.int64), parts[2].astype(np.int64), order)
+    block = Block(parts[0], parts[1].astype(np.int64), parts[2].astype(np.int64), order, bits)
     seen = []
     for n in range(1, order + 1):
         whole, grams, number, _ = block.distinct(n)
@@ -159,7 +162,7 @@ def rows_type(own: dict) -> pa.DataType | None:
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, order: int = 3, backoff: float = 0.4, unseen: float = 0.5,
-                    most_words: int = 1_000_000) -> DataFrame:
+                    most_words: int = 2_000_000) -> DataFrame:
     """Columns doc_id, n_words, n_unigram, log_score (natural, summed) and mean_log_score of every document.
 
     A word's score is the count of the longest n-gram ending there that occurs in another document, over that of its
@@ -172,7 +175,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, order: int = 3, backof
     asked = questions(docs, order, buckets, most_words)
     answered = asked.groupBy("bucket").applyInArrow(answer, asked.schema)
     scored = materialise(spark, answered.groupBy("block").applyInArrow(
-        lambda rows: score_block(rows, order, backoff, unseen),
+        lambda rows: score_block(rows, order, hash_bits(buckets), backoff, unseen),
         f"doc_id {kind}, n_words long, n_unigram long, log_sum double"), "log-scores")
     total = scored.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     elsewhere = F.greatest(F.lit(total) - F.col("n_words"), F.lit(1))
