@@ -9,7 +9,7 @@ corpus that agree on those stand next to each other in corpus order, and nothing
 
 from __future__ import annotations
 
-import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,7 +91,8 @@ def with_phrases(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(repeated, pa.list_(RUN)),
                                               pa.array(phrases, pa.list_(PHRASE))], ["key", "id", "repeated", "phrases"])
 
-    return texts.mapInArrow(work, f"key string, id string, repeated array<{RUN_SQL}>, phrases array<{PHRASE_SQL}>")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(work, f"key binary, id {kind}, repeated array<{RUN_SQL}>, phrases array<{PHRASE_SQL}>")
 
 
 def prefix_hashes(texts: DataFrame, length: int) -> DataFrame:
@@ -104,10 +105,31 @@ def prefix_hashes(texts: DataFrame, length: int) -> DataFrame:
                 at = [i for r in runs.as_py() for i in range(r["start"], r["stop"])]
                 hashes = np.array([xxhash.xxh3_64_intdigest(data[i:i + length]) for i in at], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array([key.as_py()] * len(at)), pa.array(at, pa.int32())],
-                    ["prefix", "key", "at"])
+                    [pa.array(hashes.view(np.int64)), pa.array([key.as_py()] * len(at), pa.binary()),
+                     pa.array(at, pa.int32())], ["prefix", "key", "at"])
 
-    return texts.select("key", "data", "runs").mapInArrow(work, "prefix long, key string, at int")
+    return texts.select("key", "data", "runs").mapInArrow(work, "prefix long, key binary, at int")
+
+
+def equal_neighbours(prefixes: DataFrame) -> DataFrame:
+    """The positions (key, at) whose prefix occurs again: sorted, it equals the one before or after it."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]) if held or batch else None
+            if rows is None:
+                return
+            prefix = rows.column("prefix").to_numpy()
+            same = np.r_[False, prefix[1:] == prefix[:-1], False]
+            again = same[1:] | same[:-1]
+            # The last row waits for its successor; when it comes round again, it may already be known to repeat.
+            again |= np.r_[waiting, np.zeros(len(again) - 1, bool)] if held is not None else False
+            done = len(again) if batch is None else len(again) - 1
+            waiting, held = bool(again[-1]), rows.slice(len(again) - 1).combine_chunks().to_batches()[0]
+            yield from rows.slice(0, done).filter(pa.array(again[:done])).select(["key", "at"]).to_batches()
+
+    return prefixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(work, "key binary, at int")
 
 
 def repeated_starts(spark: SparkSession, texts: DataFrame, length: int) -> DataFrame:
@@ -121,11 +143,12 @@ def repeated_starts(spark: SparkSession, texts: DataFrame, length: int) -> DataF
     throughout = phrases.join(again, ["core", "whole"]).select("key", "start", "stop")
 
     varied = dictionary.groupBy("core").count().where("count > 1").select("core")
-    open_runs = dictionary.join(varied, "core").groupBy(F.col("one.key").alias("key"), F.col("one.id").alias("id")).agg(
+    open_runs = dictionary.join(varied, "core").groupBy(
+        F.col("one.key").alias("key"), F.col("one.id").alias("one_id")).agg(
         F.collect_list(F.struct("one.start", "one.stop")).alias("runs"))
-    prefixes = materialise(spark, prefix_hashes(texts.join(open_runs, ["key", "id"]), length), "prefixes")
-    shared = prefixes.groupBy("prefix").count().where("count > 1").select("prefix")
-    single = prefixes.join(shared, "prefix").select("key", F.col("at").alias("start"), (F.col("at") + 1).alias("stop"))
+    one_copy = texts.join(open_runs, "key").where(F.col("id").eqNullSafe(F.col("one_id")))
+    single = equal_neighbours(prefix_hashes(one_copy, length)).select(
+        "key", F.col("at").alias("start"), (F.col("at") + 1).alias("stop"))
 
     within = parsed.select("key", F.explode("repeated").alias("r")).select("key", "r.start", "r.stop")
     # Copies of a text have the same runs; distinct rows keep a text with many copies from gathering them all.
@@ -143,8 +166,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     if length < 4 * GRAM:
         raise ValueError(f"passages must have at least {4 * GRAM} bytes")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    keyed = docs.select("doc_id", data.alias("data"), F.sha2(data, 256).alias("key"))
-    texts = keyed.select("key", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), "data")
+    texts = docs.select(F.unhex(F.md5(data)).alias("key"), F.col("doc_id").alias("id"), data.alias("data"))
     runs = repeated_starts(spark, texts, length)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +184,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
                                               pa.array(spans, pa.int64())], ["doc_id", "data", "n_bytes", "n_spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    cut = keyed.join(runs, "key", "left").select("doc_id", "data", "runs", F.length("data").cast("long").alias("size"))
+    cut = texts.join(runs, "key", "left").select(F.col("id").alias("doc_id"), "data", "runs", F.length("data").cast("long").alias("size"))
     return cut.mapInArrow(work, f"doc_id {kind}, data binary, n_bytes long, n_spans long").withColumn(
         "n_removed", F.col("n_bytes") - F.length("data"))
 
