@@ -10,6 +10,7 @@ n-gram would have been seen, and nothing would ever back off.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,14 +66,12 @@ class Block:
 def questions(docs: DataFrame, order: int, buckets: int, most_words: int) -> DataFrame:
     """Rows (bucket, block, n, grams, counts) for the count tables, and each block's own documents with a bucket below 0."""
 
-    def rows_of(ids: list, texts: list[list[bytes]], name: str) -> Iterator[tuple]:
-        numbers: dict[bytes, int] = {}
-        tokens = np.fromiter((numbers.setdefault(w, len(numbers)) for t in texts for w in t), np.int64)
+    def rows_of(ids: list, sizes: list[int], numbers: dict[bytes, int], tokens: array, name: str) -> Iterator[tuple]:
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
-        sizes = np.array([len(t) for t in texts], np.int64)
-        block = Block(words, tokens, sizes, order, bits)
+        numbers.clear()
+        block = Block(words, np.frombuffer(tokens, np.int32), np.array(sizes, np.int64), order, bits)
         yield -1 - xxhash.xxh32_intdigest(name) % buckets, name, 0, b"".join(len(p).to_bytes(8, "little") + p for p in (
-            pack(words), pack(tokens), pack(sizes))), None, ids
+            pack(words), pack(block.tokens), pack(block.sizes))), None, ids
         for n in range(1, order + 1):
             _, grams, _, counts = block.distinct(n)
             cuts = np.searchsorted(grams, [(b << bits) // buckets for b in range(buckets + 1)])
@@ -84,20 +83,21 @@ def questions(docs: DataFrame, order: int, buckets: int, most_words: int) -> Dat
         def send() -> pa.RecordBatch:
             nonlocal made
             made += 1
-            columns = zip(*rows_of(ids, texts, f"{TaskContext.get().partitionId()}.{made}"))
+            columns = zip(*rows_of(ids, sizes, numbers, tokens, f"{TaskContext.get().partitionId()}.{made}"))
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
         fields = pa.schema([("bucket", pa.int32()), ("block", pa.string()), ("n", pa.int32()), ("grams", pa.binary()),
                             ("counts", pa.binary()), ("ids", pa.list_(id_type))])
-        made, ids, texts, size = 0, [], [], 0
+        made, ids, sizes, numbers, tokens = 0, [], [], {}, array("i")
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 ids.append(doc_id.as_py())
-                texts.append((text.as_py() or b"").lower().split())
-                size += len(texts[-1])
-                if size >= most_words:
+                words = (text.as_py() or b"").lower().split()
+                sizes.append(len(words))
+                tokens.extend([numbers.setdefault(w, len(numbers)) for w in words])
+                if len(tokens) >= most_words:
                     yield send()
-                    ids, texts, size = [], [], 0
+                    ids, sizes, numbers, tokens = [], [], {}, array("i")
         if ids:
             yield send()
 
