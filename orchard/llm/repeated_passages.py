@@ -25,13 +25,18 @@ from orchard.tables import read_table
 GRAM = 16
 
 
+def reach(length: int) -> int:
+    """Bytes from a passage's start within which its mark lies. More of them make fewer, less telling phrases."""
+    return 5 * length // 8
+
+
 def phrase_marks(data: bytes, length: int) -> np.ndarray:
     """For every position where a passage of ``length`` bytes can start, the mark that stands for it.
 
-    It is the place of the least hash (the last of equals) in the passage's first half: any copy has it in the same
+    It is the place of the least hash (the last of equals) in the passage's first part: any copy has it in the same
     place. Neighbouring positions mostly share a mark; the run of positions that do, with what follows, is a phrase.
     """
-    starts, span = len(data) - length + 1, length // 2 - GRAM
+    starts, span = len(data) - length + 1, reach(length) - GRAM
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     mixed = (eight[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -67,7 +72,7 @@ def with_phrases(texts: DataFrame, length: int) -> DataFrame:
     A phrase has a hash of the bytes that all its positions share (core), a hash of all bytes they reach (whole), and
     how often it occurs in this text; copies beyond the first only add to ``repeated``.
     """
-    core, digest = length - length // 2, lambda data: xxhash.xxh3_64_intdigest(data) - (1 << 63)
+    core, digest = length - reach(length), lambda data: xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +171,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     if length < 4 * GRAM:
         raise ValueError(f"passages must have at least {4 * GRAM} bytes")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(F.unhex(F.md5(data)).alias("key"), F.col("doc_id").alias("id"), data.alias("data"))
+    # A key that is never null lets both joins below share one shuffle of the texts.
+    key = F.coalesce(F.unhex(F.md5(data)), F.lit(b""))
+    texts = docs.select(key.alias("key"), F.col("doc_id").alias("id"), data.alias("data"))
     runs = repeated_starts(spark, texts, length)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
