@@ -11,6 +11,8 @@ the same range, so the positions are exact.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +47,12 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value
         checkpoint_root(base.sparkSession)
         base = base.checkpoint(eager=True)
 
+    def joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """A join in which null groups meet each other."""
+        named = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+        match = functools.reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys))
+        return left.join(named, match, how).drop(*(f"_r_{k}" for k in keys))
+
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > split_rows).select(*groups)
     order = [F.col(_SORT).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
@@ -54,13 +62,15 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value
         out = (base.withColumn(pos_col, (F.row_number().over(whole.orderBy(*order)) - 1).cast("long"))
                .withColumn(size_col, F.count(F.lit(1)).over(whole).cast("long")).drop(_SORT))
         return out if group_cols else out.drop(_GROUP)
+    # A range holds about half of split_rows at most, however large the largest group is.
+    pieces = max(pieces, 2 * sizes.agg(F.max("_n")).first()[0] // split_rows)
     fractions = [i / pieces for i in range(1, pieces)]
-    bounds = (base.join(F.broadcast(hot), groups, "left_semi")
+    bounds = (joined(base, F.broadcast(hot), groups)
               .groupBy(*groups)
               .agg(F.percentile_approx(_SORT, fractions, 10_000).alias("_bounds")))
     piece = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_bounds", lambda b: b < F.col(_SORT))))
-    pieced = (base.join(F.broadcast(bounds), groups, "left")
+    pieced = (joined(base, F.broadcast(bounds), groups, "left")
               .withColumn(_PIECE, piece).drop("_bounds"))
 
     ranked = pieced.withColumn(
@@ -71,7 +81,7 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value
         *groups, _PIECE,
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*groups)).alias(size_col))
-    out = (ranked.join(offsets, [*groups, _PIECE])
+    out = (joined(ranked, offsets, [*groups, _PIECE])
            .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
            .withColumn(size_col, F.col(size_col).cast("long"))
            .drop("_offset", "_local", _PIECE, _SORT))

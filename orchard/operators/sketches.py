@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def approx_distinct_counts(df: DataFrame, group_cols: Sequence[str], value: Column | str,
                            out_col: str, rsd: float = 0.02,
                            exact_below: int = 1_000) -> DataFrame:
-    """Distinct non-null values per group from a HyperLogLog++ sketch.
+    """Distinct non-null values per group from a HyperLogLog++ sketch; 0 for a group of nulls.
 
     Sketches are merged map-side, so no value list crosses the shuffle. Groups
     whose estimate is under ``exact_below`` are then counted exactly over their
@@ -19,7 +19,7 @@ def approx_distinct_counts(df: DataFrame, group_cols: Sequence[str], value: Colu
     few distinct values by construction.
     """
     value_col = F.col(value) if isinstance(value, str) else value
-    rows = df.select(*group_cols, value_col.alias("_value")).where(F.col("_value").isNotNull())
+    rows = df.select(*group_cols, value_col.alias("_value"))
     estimate = rows.groupBy(*group_cols).agg(
         F.approx_count_distinct("_value", rsd).alias("_estimate"))
     small = estimate.where(F.col("_estimate") < exact_below).select(*group_cols)

@@ -91,7 +91,8 @@ def activity_classifier(spark: SparkSession, data_dir: str, model_path: str | No
     """Predict the activity of held-out readings (reading_index divisible by 5) from x, y and z.
 
     A pipeline of label indexing, feature assembly and a random forest is fitted
-    on the other readings and saved; predictions are mapped back to labels.
+    on the other readings and saved; predictions are mapped back to labels. A held-out
+    reading with a missing axis is predicted from the others.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
@@ -99,10 +100,10 @@ def activity_classifier(spark: SparkSession, data_dir: str, model_path: str | No
 
     r = readings(spark, data_dir).where(F.col("gt").isNotNull()).select("device", "reading_index", "gt", *AXES)
     held = F.col("reading_index") % 5 == 0
-    train, test = r.where(~held), r.where(held)
+    train, test = r.where(~held).dropna(subset=list(AXES)), r.where(held)
     indexer = StringIndexer(inputCol="gt", outputCol="label").fit(train)
     pipeline = Pipeline(stages=[
-        indexer, VectorAssembler(inputCols=list(AXES), outputCol="features", handleInvalid="skip"),
+        indexer, VectorAssembler(inputCols=list(AXES), outputCol="features", handleInvalid="keep"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=10, seed=11),
         IndexToString(inputCol="prediction", outputCol="predicted_gt", labels=indexer.labels)])
     model = pipeline.fit(train)

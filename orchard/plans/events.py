@@ -13,11 +13,16 @@ from orchard.tables import read_table
 OPEN_END = "9999-12-31 00:00:00"
 
 
+#: In brackets, a valid text is an array of one element; anything after the object spoils it.
+WHOLE_JSON = "json_array_length(concat('[', props, ']')) = 1"
+
+
 def event_props_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer under top-level key "k" of each event's JSON props; null unless it is a 64-bit integer."""
     events = read_table(spark, data_dir, "events").select("event_id", "user_id", "props")
-    parsed = F.from_json("props", "k bigint", {"mode": "PERMISSIVE"})
-    return events.select("event_id", "user_id", parsed["k"].alias("k"))
+    parsed = F.from_json("props", "k bigint", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # The reader above stops after the first object; the whole text must be valid.
+    return events.select("event_id", "user_id", F.when(F.expr(WHOLE_JSON), parsed["k"]).alias("k"))
 
 
 EVENT_PROPS_EXTRACT_SQL = """

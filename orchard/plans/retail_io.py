@@ -268,8 +268,8 @@ def run_config_etl(spark: SparkSession, config_path: str) -> DataFrame:
     config = read_config(spark, config_path)
     customers = spark.read.schema(CUSTOMERS_SCHEMA).parquet(f"{config['source'].rstrip('/')}/shop_customers.parquet")
     result = customer_locations(customers, config.get("states"))
-    result.write.mode("overwrite").option("header", "true").csv(config["output"])
-    return spark.read.schema(CUSTOMER_LOCATIONS_SCHEMA).option("header", "true").csv(config["output"])
+    result.write.mode("overwrite").options(**_CSV_OPTIONS).csv(config["output"])
+    return spark.read.schema(CUSTOMER_LOCATIONS_SCHEMA).options(**_CSV_OPTIONS).csv(config["output"])
 
 
 def write_config(spark: SparkSession, config: dict, path: str) -> str:

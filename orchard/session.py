@@ -41,7 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a local run or a test) is a fresh local folder made and set.
+    (a local run or a test) is a fresh local folder made and set; on a cluster a missing
+    setting is an error, as executors would each write to a disk of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local-cluster") or not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="orchard-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -21,26 +21,32 @@ from orchard.streaming.runner import landed, latest_per_key, run_available
 READING_SCHEMA = ("arrival_time bigint, creation_time bigint, device string, reading_index bigint, model string, "
                   "user_name string, gt string, x double, y double, z double")
 READING_COLUMNS = ["arrival_time", "creation_time", "device", "reading_index", "model", "user_name", "gt", "x", "y", "z"]
-LATENESS = "1 hour"
+#: How far behind the latest reading the sequence-dependent states still accept one; they hold what is not older.
+LATENESS = "1 day"
 
 
-def reading_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Readings with an ``event_time`` column, watermarked ``LATENESS`` behind."""
+def reading_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
+                   lateness: str | None = None) -> DataFrame:
+    """Readings with an ``event_time`` column; without ``lateness`` no reading is ever too late."""
     raw = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     timed = raw.withColumn("event_time", F.timestamp_micros(F.floor(F.col("creation_time") / 1000).cast("long")))
-    return timed.withWatermark("event_time", LATENESS)
+    return timed if lateness is None else timed.withWatermark("event_time", lateness)
 
 
-def unique_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One reading per (device, reading_index); copies are equal rows, so any survivor is the same."""
-    return reading_stream(spark, source_dir).dropDuplicatesWithinWatermark(["device", "reading_index"])
+def unique_readings(spark: SparkSession, source_dir: str, lateness: str | None = None) -> DataFrame:
+    """One reading per (device, reading_index); copies are equal rows, so any survivor is the same.
+
+    Without ``lateness`` the state remembers every reading's key, and a copy is recognised however late it comes.
+    """
+    readings = reading_stream(spark, source_dir, lateness=lateness)
+    keys = ["device", "reading_index"]
+    return readings.dropDuplicates(keys) if lateness is None else readings.dropDuplicatesWithinWatermark(keys)
 
 
 def device_dedup(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """One reading per (user_name, creation_time): the earliest arriving, ties by device then reading_index.
 
-    A streaming minimum per key in update mode; the event time is part of the
-    key, so state is dropped once the watermark passes it.
+    A streaming minimum per key in update mode, open to readings of any age.
     """
     rest = ["arrival_time", "device", "reading_index", "model", "gt", "x", "y", "z"]
     first = (reading_stream(spark, source_dir).groupBy("user_name", "creation_time", "event_time")
@@ -144,7 +150,7 @@ def _activity_runs(key, batches, state):
 
 def device_activity_state(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Each user's current activity: the last run of equal activities in event-time order."""
-    readings = unique_readings(spark, source_dir).select("user_name", "creation_time", "device", "reading_index",
+    readings = unique_readings(spark, source_dir, LATENESS).select("user_name", "creation_time", "device", "reading_index",
                                                          "gt", "event_time")
     runs = readings.groupBy("user_name").applyInPandasWithState(
         _activity_runs,
@@ -197,7 +203,7 @@ def _count_windows(key, batches, state):
         g_sx, g_sy, g_sz = g_sx + r["x"], g_sy + r["y"], g_sz + r["z"]
         settled += 1
         if g_n == GROUP_SIZE:
-            g_n = 0
+            g_n, g_sx, g_sy, g_sz = 0, 0.0, 0.0, 0.0
     rest = buf[buf["creation_time"] >= watermark_ns]
     state.update((settled, g_n, g_first, g_last, g_sx, g_sy, g_sz, [int(v) for v in rest["creation_time"]],
                   [int(v) for v in rest["reading_index"]], list(rest["x"]), list(rest["y"]), list(rest["z"])))
@@ -207,7 +213,7 @@ def _count_windows(key, batches, state):
 
 def device_count_window_means(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Mean x, y and z of each full group of 500 consecutive readings per device (event-time order)."""
-    readings = unique_readings(spark, source_dir).select("device", "creation_time", "reading_index", "x", "y", "z",
+    readings = unique_readings(spark, source_dir, LATENESS).select("device", "creation_time", "reading_index", "x", "y", "z",
                                                          "event_time")
     groups = readings.groupBy("device").applyInPandasWithState(
         _count_windows,
@@ -273,7 +279,7 @@ def _sessions(key, batches, state):
 
 def device_timeout_sessions(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """User sessions that close after five idle seconds or a thousand readings, in event-time order."""
-    readings = unique_readings(spark, source_dir).select("user_name", "creation_time", "device", "reading_index", "gt",
+    readings = unique_readings(spark, source_dir, LATENESS).select("user_name", "creation_time", "device", "reading_index", "gt",
                                                          "x", "event_time")
     sessions = readings.groupBy("user_name").applyInPandasWithState(
         _sessions,
@@ -285,7 +291,11 @@ def device_timeout_sessions(spark: SparkSession, source_dir: str, work_dir: str)
     run_available(sessions, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
     rows = landed(spark, f"{work_dir}/out", "user_name string, session_no bigint, session_start timestamp, "
                                             "session_end timestamp, readings bigint, activities array<string>, mean_x double")
-    return latest_per_key(rows, ["user_name", "session_no"]).select(
+    # A late reading can join two sessions; the numbers beyond a user's latest one are then left over.
+    latest = rows.groupBy(F.col("user_name").alias("latest_user")).agg(
+        F.max(F.struct("batch", "session_no"))["session_no"].alias("latest_no"))
+    current = rows.join(latest, F.col("user_name").eqNullSafe(F.col("latest_user")) & (F.col("session_no") <= F.col("latest_no")))
+    return latest_per_key(current.drop("latest_user", "latest_no"), ["user_name", "session_no"]).select(
         "user_name", "session_no", "session_start", "session_end", "readings", "activities", "mean_x")
 
 
@@ -294,7 +304,7 @@ def score_readings(spark: SparkSession, source_dir: str, work_dir: str, model_pa
     from pyspark.ml import PipelineModel
 
     model = PipelineModel.load(model_path)
-    readings = unique_readings(spark, source_dir).where(
+    readings = unique_readings(spark, source_dir, LATENESS).where(
         F.col("gt").isNotNull() & (F.col("reading_index") % 5 == 0)).select("device", "reading_index", "gt", "x", "y", "z")
     scored = model.transform(readings).select("device", "reading_index", "gt", F.col("predicted_gt").alias("prediction"))
     run_available(scored, f"{work_dir}/out", f"{work_dir}/checkpoint")

@@ -24,26 +24,25 @@ def raw_orders(spark: SparkSession, source_dir: str, files_per_trigger: int = 1)
     return parse_orders(records)
 
 
-def unique_orders(spark: SparkSession, source_dir: str, resend_delay: str = "1 day") -> DataFrame:
-    """Valid orders with resent copies dropped within ``resend_delay`` of arrival.
+def unique_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid orders without resent copies, however late those come: the state remembers every order id.
 
     Copies of an order differ only in arrival time, so which copy survives does
     not change amounts, prices or order times.
     """
     valid = raw_orders(spark, source_dir).where("valid").select(*ORDER_COLUMNS)
-    return valid.withWatermark("received_at", resend_delay).dropDuplicatesWithinWatermark(["order_id"])
+    return valid.dropDuplicates(["order_id"])
 
 
 def trade_parse(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Typed orders, one per order id with its earliest received copy; invalid lines quarantined.
 
-    The earliest copy is kept by a streaming minimum per (order id, arrival day),
-    whose state is dropped once the watermark passes the day; copies straddling
-    midnight are resolved when the result is read.
+    The earliest copy is kept by a streaming minimum per (order id, arrival day);
+    copies from several days are resolved when the result is read.
     """
     parsed = raw_orders(spark, source_dir)
     payload = [c for c in ORDER_COLUMNS if c not in ("order_id", "received_at")]
-    first = (parsed.where("valid").withWatermark("received_at", "1 hour")
+    first = (parsed.where("valid")
              .groupBy("order_id", F.window("received_at", "1 day").alias("day"))
              .agg(F.min(F.struct("received_at", "line", *payload)).alias("f"))
              .select("order_id", F.col("day.start").alias("day"), "f"))
@@ -59,11 +58,11 @@ def trade_parse(spark: SparkSession, source_dir: str, work_dir: str) -> DataFram
     return best.select("order_id", *[F.col(f"f.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"]).select(*ORDER_COLUMNS)
 
 
-def trade_side_counts(spark: SparkSession, source_dir: str, work_dir: str, horizon_hours: int = 24) -> DataFrame:
+def trade_side_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Buy and sell orders per five-second arrival window, each order counted once at its earliest copy.
 
     Every micro-batch keeps its earliest copy per order, drops orders accepted
-    by earlier batches within ``horizon_hours`` of arrival, writes the accepted
+    by any earlier batch, writes the accepted
     orders and then its own per-window counts to folders keyed by batch id; a
     replayed batch rewrites the same folders, so nothing is lost or repeated.
     """
@@ -72,15 +71,11 @@ def trade_side_counts(spark: SparkSession, source_dir: str, work_dir: str, horiz
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         first = earliest_orders(batch)
-        lo = first.agg(F.min("received_at")).first()[0]
-        fresh = first
-        if lo is not None:
-            try:
-                prior = (session.read.parquet(accepted_dir).where(F.col("batch") < batch_id)
-                         .where(F.col("received_at") >= F.lit(lo) - F.expr(f"INTERVAL {horizon_hours} HOURS")))
-                fresh = first.join(prior.select("order_id"), "order_id", "left_anti")
-            except AnalysisException:
-                fresh = first
+        try:
+            prior = session.read.parquet(accepted_dir).where(F.col("batch") < batch_id)
+            fresh = first.join(prior.select("order_id"), "order_id", "left_anti")
+        except AnalysisException:
+            fresh = first
         fresh.write.mode("overwrite").parquet(batch_path(accepted_dir, batch_id))
         mine = session.read.parquet(batch_path(accepted_dir, batch_id))
         counts = (mine.groupBy(F.window("received_at", "5 seconds").start.alias("batch_start"),

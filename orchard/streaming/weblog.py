@@ -19,17 +19,16 @@ RAW_SCHEMA = "received_at timestamp, line string"
 
 
 def request_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
-                   copy_delay: str | None = "10 minutes") -> DataFrame:
+                   drop_copies: bool = True) -> DataFrame:
     """Well-formed requests from a folder of raw log files, read as a stream.
 
-    With ``copy_delay`` exact copies are removed (keyed on arrival time and
-    line, state dropped by the watermark); pass None when a later stateful step
-    makes copies harmless and defines its own watermark.
+    Exact copies (same arrival time and line) are removed, however late they come;
+    ``drop_copies`` may be off when a later step makes copies harmless.
     """
     raw = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(source_dir))
-    if copy_delay is not None:
-        raw = raw.withWatermark("received_at", copy_delay).dropDuplicates(["received_at", "line"])
+    if drop_copies:
+        raw = raw.dropDuplicates(["received_at", "line"])
     return parse_requests(raw).where("well_formed").select(*REQUEST_COLUMNS)
 
 
@@ -65,27 +64,25 @@ def ad_clicks_sliding(spark: SparkSession, source_dir: str, work_dir: str,
     return latest_per_key(rows, ["window_start", "category"]).select("window_start", "window_end", "category", "clicks")
 
 
-def active_sessions(spark: SparkSession, source_dir: str, work_dir: str, timeout: int = 120,
-                    lateness: str = "3 hours") -> DataFrame:
+def active_sessions(spark: SparkSession, source_dir: str, work_dir: str, timeout: int = 120) -> DataFrame:
     """Sessions with a request in [t − timeout, t] at every whole minute t of the request-time range.
 
     Each request marks its session active at the whole minutes in
-    [request, request + timeout]. (minute, session) pairs are de-duplicated with
-    a watermark on the minute, so per-session state expires by event time; the
-    per-minute counts are streaming state in update mode. A second small stream
+    [request, request + timeout]. (minute, session) pairs are de-duplicated and
+    counted per minute in streaming state, whenever a request arrives. A second small stream
     keeps the earliest and latest request time for the zero-filled minute range.
     """
-    req = request_stream(spark, source_dir, copy_delay=None)
+    req = request_stream(spark, source_dir, drop_copies=False)
     r = F.unix_seconds("request_time")
     first = F.ceil(r / 60) * 60
     last = F.floor((r + timeout) / 60) * 60
     pairs = req.select(F.explode(F.when(first <= last, F.sequence(first, last, F.lit(60)))
                                  .otherwise(F.array().cast("array<bigint>"))).alias("m"), "session_id")
     counts = (pairs.select(F.timestamp_seconds("m").alias("minute"), "session_id")
-              .withWatermark("minute", lateness).dropDuplicates(["minute", "session_id"])
+              .dropDuplicates(["minute", "session_id"])
               .groupBy("minute").agg(F.count(F.lit(1)).alias("active_sessions")))
     run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
-    bounds = request_stream(spark, source_dir, copy_delay=None).agg(F.min("request_time").alias("lo"), F.max("request_time").alias("hi"))
+    bounds = request_stream(spark, source_dir, drop_copies=False).agg(F.min("request_time").alias("lo"), F.max("request_time").alias("hi"))
     run_available(bounds, f"{work_dir}/bounds", f"{work_dir}/bounds_checkpoint", mode="complete")
 
     final = latest_per_key(landed(spark, f"{work_dir}/out", "minute timestamp, active_sessions bigint"), ["minute"])

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orchard.operators.positions import exact_percentiles, positions_within_groups
-from orchard.plans import retail, retail_io
+from orchard.operators.sketches import approx_distinct_counts
+from orchard.plans import events, retail, retail_io
 from orchard.session import work_path
 from tests.conftest import assert_same_rows, check_against_sql, duck, odd_dir
 
@@ -161,3 +162,30 @@ def test_load_rerun_replaces_one_month(spark, tiny_dir):
     assert before == after
     reasons = {r.reject_reason for r in spark.read.parquet(f"{root}/q").select("reject_reason").distinct().collect()}
     assert reasons <= {"missing_order", "missing_product", "bad_quantity", "bad_status"} and reasons
+
+
+def test_config_etl_keeps_padding(spark, tmp_path):
+    """A made-up customer whose city is padded."""
+    row = (1, "Ann", "Lee", None, None, None, " Oslo ", "NO ", None)
+    spark.createDataFrame([row], retail_io.CUSTOMERS_SCHEMA).write.parquet(f"{tmp_path}/shop_customers.parquet")
+    assert tuple(retail_io.config_etl(spark, str(tmp_path)).first()) == (1, "Ann Lee", " Oslo ", "NO ")
+
+
+def test_null_groups_keep_their_rows_when_groups_are_split(spark):
+    rows = spark.createDataFrame([(g, v) for g in ("a", None) for v in range(6)], "g string, v int")
+    placed = positions_within_groups(rows, ["g"], F.col("v"), split_rows=4, pieces=3).collect()
+    assert sorted((r.g or "", r.v, r.pos, r.group_size) for r in placed) == [(g, v, v, 6) for g in ("", "a") for v in range(6)]
+
+
+def test_months_of_unknown_customers_count_zero(spark):
+    rows = spark.createDataFrame([("m1", None), ("m2", 5), ("m2", None)], "month string, customer int")
+    counted = approx_distinct_counts(rows, ["month"], "customer", "n")
+    assert {r.month: r.n for r in counted.collect()} == {"m1": 0, "m2": 1}
+
+
+def test_event_props_must_be_valid_json(spark, tmp_path):
+    props = ['{"k":5}', "{'k':5}", '{"k":5} xyz', '{"k":"5"}', None, ""]
+    spark.createDataFrame([(i, i, p) for i, p in enumerate(props)], "event_id long, user_id long, props string").write.parquet(
+        f"{tmp_path}/events.parquet")
+    found = {r.event_id: r.k for r in events.event_props_extract(spark, str(tmp_path)).collect()}
+    assert found == {0: 5, 1: None, 2: None, 3: None, 4: None, 5: None}
