@@ -1,21 +1,22 @@
 """Sampled subword segmentations that decode to the exact text.
 
 A text's segmentations form a lattice of vocabulary pieces. A forward pass sums the weights of all paths to each
-position; a backward pass then draws a path in proportion to its weight. The draws are seeded by the row's key, so a
-rerun or a repeated task gives the same tokens.
+position; a backward pass then draws a path in proportion to its weight. Both run over all words of a block of text at
+once. The draws are hashed from the row's key and the place in the text, so a rerun, a repeated task or another split
+into blocks gives the same tokens.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-import random
 import re
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,64 +31,170 @@ STRETCH = re.compile(r" {0,8}[^ ]{1,24}| {1,32}")
 #: keeps the weights of rare characters and of long pieces in range.
 PER_CHARACTER = 12.0
 
-Piece = tuple[int, float, tuple[int, ...]]
-
-
-class Lattices(dict):
-    """Segment to, for each position, the weight of all paths there and the pieces (length, weight, ids) ending there."""
-
-    def __init__(self, vocabulary: Vocabulary, smoothing: float, most: int = 150_000):
-        super().__init__()
-        weigh = lambda score, length: math.exp(max(score * smoothing, -32.0) + PER_CHARACTER * length)
-        found = ahocorasick.Automaton()
-        for piece, number, score in vocabulary.pieces:
-            if score > -1e6:  # pieces below are marked as never to be used
-                found.add_word(piece, (len(piece), weigh(score, len(piece)), (number,)))
-        found.make_automaton()
-        self.matches, self.byte_ids, self.most = found.iter, vocabulary.byte_ids, most
-        self.spelled = weigh(-math.inf, 1)
-
-    def __missing__(self, segment: str) -> tuple[list[float], list[list[Piece]]]:
-        """The forward pass. A character without a piece of its own may be spelled in UTF-8 bytes."""
-        pieces: list[list[Piece]] = [[] for _ in range(len(segment) + 1)]
-        for last, piece in self.matches(segment):
-            pieces[last + 1].append(piece)
-        totals = [1.0]
-        for end in range(1, len(segment) + 1):
-            ending = pieces[end]
-            if not ending or ending[-1][0] != 1:  # the shortest comes last
-                spelled = segment[end - 1].encode("utf-8", "surrogatepass")
-                ending.append((1, self.spelled, tuple([self.byte_ids[b] for b in spelled])))
-            total = 0.0
-            for length, weight, _ in ending:
-                total += totals[end - length] * weight
-            totals.append(total)
-        if len(self) >= self.most:
-            self.clear()
-        self[segment] = found = (tuple(totals), tuple(map(tuple, pieces)))
-        return found
-
-
-def sample(text: str, lattices: Lattices, seed: str) -> array:
-    """Token ids of one drawn segmentation of the text, with a space in front: the backward pass."""
-    draw, tokens = random.Random(seed).random, array("i")
-    for segment in STRETCH.findall(" " + text) if text else ():
-        (totals, pieces), at, path = lattices[segment], len(segment), []
-        while at:
-            ending = pieces[at]
-            if len(ending) == 1:
-                length, _, ids = ending[0]
-            else:
-                left = draw() * totals[at]
-                for length, weight, ids in ending:
-                    left -= totals[at - length] * weight
-                    if left < 0:
-                        break
-            at -= length
-            path.append(ids)
-        for ids in reversed(path):
-            tokens.extend(ids)
-    return tokens
+#: Characters sampled at once; bounds a task's memory whatever the length of a text.
+BLOCK = 1 << 19
+
+#: Characters of distinct words whose lattices a task remembers.
+REMEMBERED = 1_500_000
+
+#: Probabilities are whole multiples of 2^-31, so sums of them don't depend on what else is in the block.
+BITS = 31
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A random number of ``BITS`` bits for each 64-bit number (the output step of SplitMix64)."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((numbers ^ (numbers >> np.uint64(31))) >> np.uint64(64 - BITS)).astype(np.uint32)
+
+
+class Sampler:
+    """Draws segmentations under a vocabulary whose scores are scaled by ``smoothing``."""
+
+    def __init__(self, vocabulary: Vocabulary, smoothing: float):
+        used = [p for p in vocabulary.pieces if p[2] > -1e6]  # pieces below are marked as never to be used
+        self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
+        self.ids = np.array([number for _, number, _ in used], np.int32)
+        self.weights = np.array([math.exp(max(score * smoothing, -32.0) + PER_CHARACTER * len(piece))
+                                 for piece, _, score in used])
+        # A trie of the pieces: a step is ``node << 21 | character``; the sorted steps lead to the nodes beside them.
+        nodes = {"": 0}
+        for piece, _, _ in used:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        steps = np.array([nodes[p[:-1]] << 21 | ord(p[-1]) for p in nodes if p] or [-1])
+        order = np.argsort(steps)
+        self.steps, self.reached = steps[order], order + 1
+        self.piece_at = np.full(len(nodes) + 1, -1)
+        self.piece_at[[nodes[piece] for piece, _, _ in used]] = np.arange(len(used))
+        self.spelled = math.exp(PER_CHARACTER - 32.0)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered lattices: word to number, and the arrays that ``lattice`` describes."""
+        self.number: defaultdict[str, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+        self.sizes, self.first, self.bounds = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.length, self.token = np.zeros(0, np.int8), np.zeros(0, np.int32)
+
+    def matches(self, text: str, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(last character, piece, length) of every piece in a text. ``room`` tells how far one may reach from its start."""
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        start, node, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        for length in itertools.count(1):
+            step = node << 21 | codes[start + length - 1]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            alive = self.steps[at] == step
+            start, node = start[alive], self.reached[at[alive]]
+            piece = self.piece_at[node]
+            whole = piece >= 0
+            found.append((start[whole] + length - 1, piece[whole], np.full(whole.sum(), length)))
+            more = room[start] > length
+            start, node = start[more], node[more]
+            if not len(start):
+                return tuple(map(np.concatenate, zip(*found)))
+
+    def lattice(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The forward pass over distinct words: (first, bounds, lengths, tokens) of the pieces in them.
+
+        ``first`` leads from a character to the pieces that end there. A draw picks the first of these whose bound is
+        above it. A token is an index of ``ids``; -1 is a character without a piece of its own, spelled in UTF-8 bytes.
+        """
+        joined = "".join(words)
+        within = ragged(np.zeros(len(words), np.int64), sizes)
+        last, token, length = self.matches(joined, np.repeat(sizes, sizes) - within)
+        bare = np.ones(len(joined), bool)
+        bare[last[length == 1]] = False
+        bare = np.flatnonzero(bare)
+        weight = np.r_[self.weights[token], np.full(len(bare), self.spelled)]
+        length = np.r_[length, np.ones(len(bare), np.int64)]
+        last, token = np.r_[last, bare], np.r_[token, np.full(len(bare), -1)]
+        order = np.argsort(last, kind="stable")
+        last, token, length, weight = last[order], token[order], length[order], weight[order]
+
+        # All words advance by one character together; a path's weight waits at its last character.
+        totals, place = np.zeros(len(joined)), within[last]
+        by_place = np.argsort(place.astype(np.int8), kind="stable")
+        for step in np.split(by_place, np.cumsum(np.bincount(place))[:-1]):
+            at, size = last[step], length[step]
+            weight[step] *= np.where(size > place[step], 1.0, totals[at - size])
+            first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+            totals[at[first]] = np.add.reduceat(weight[step], first)
+
+        sums = np.cumsum((weight / totals[last] * (1 << BITS)).astype(np.int64))
+        first = np.flatnonzero(np.r_[True, last[1:] != last[:-1]])  # every character has a piece that ends there
+        bounds = sums - np.r_[0, sums[first[1:] - 1]][last]
+        bounds[np.r_[first[1:], len(last)] - 1] = 1 << BITS
+        return first, bounds.astype(np.uint32), length.astype(np.int8), token.astype(np.int32)
+
+    def block(self, parts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(tokens, places): token ids of texts in a row and the character at which each begins. Each part has a seed."""
+        segments = list(itertools.chain.from_iterable(map(STRETCH.findall, parts)))
+        text, known = "".join(parts), len(self.number)
+        which = np.fromiter(map(self.number.__getitem__, segments), np.int64, len(segments))
+        if len(self.number) > known:
+            words = list(itertools.islice(self.number, known, None))
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            first, *pieces = self.lattice(words, sizes)
+            self.first = np.r_[self.first, first + len(self.token)]
+            self.bounds, self.length, self.token = map(
+                np.concatenate, zip((self.bounds, self.length, self.token), pieces))
+            self.sizes = np.r_[self.sizes, sizes]
+        extents = np.fromiter(map(len, parts), np.int64, len(parts))
+        places = ragged(np.zeros(len(parts), np.int64), extents).astype(np.uint64)
+        draws = scrambled(np.repeat(seeds, extents) + places * np.uint64(0x9E3779B97F4A7C15))
+
+        # The backward pass: every word draws its last piece, then the one before it.
+        taken = np.full(len(text), -1)
+        left, last = self.sizes[which], np.cumsum(self.sizes)[which] - 1
+        place = np.cumsum(left) - 1
+        while len(left):
+            drawn, draw = self.first[last], draws[place]
+            above = np.flatnonzero(draw >= self.bounds[drawn])
+            while len(above):
+                drawn[above] += 1
+                above = above[draw[above] >= self.bounds[drawn[above]]]
+            size = self.length[drawn]
+            taken[place - size + 1] = self.token[drawn] + 1
+            more = left > size
+            left, last, place = (x[more] - size[more] for x in (left, last, place))
+
+        places = np.flatnonzero(taken >= 0)
+        tokens = taken[places] - 1
+        ids, bare = self.ids[tokens], np.flatnonzero(tokens < 0)
+        if len(bare):
+            spelled = [text[i].encode() for i in places[bare].tolist()]
+            counts = np.ones(len(tokens), np.int64)
+            counts[bare] = [len(s) for s in spelled]
+            ids, places = np.repeat(ids, counts), np.repeat(places, counts)
+            ids[ragged((np.cumsum(counts) - counts)[bare], counts[bare])] = self.byte_ids[
+                np.frombuffer(b"".join(spelled), np.uint8)]
+        if self.sizes.sum() > REMEMBERED:
+            self.forget()
+        return ids, places
+
+    def sample(self, texts: list[str], keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(tokens, counts): the token ids of all texts in a row, and how many each text has.
+
+        Texts get a space in front; empty ones have no tokens. Long texts are cut every ``BLOCK`` characters.
+        """
+        cut = [(i, text[at:at + BLOCK], f"{at}/{keys[i]}") for i, text in enumerate(" " + t if t else "" for t in texts)
+               for at in range(0, len(text), BLOCK)]
+        counts, tokens = np.zeros(len(texts), np.int64), [np.zeros(0, np.int32)]
+        blocks = np.cumsum([len(part) for _, part, _ in cut]) // BLOCK
+        for _, group in itertools.groupby(range(len(cut)), blocks.__getitem__):
+            rows, parts, names = zip(*(cut[i] for i in group))
+            seeds = np.array([xxhash.xxh3_64_intdigest(name) for name in names], np.uint64)
+            ids, places = self.block(parts, seeds)
+            tokens.append(ids)
+            ends = np.searchsorted(places, np.cumsum([len(part) for part in parts]))
+            np.add.at(counts, list(rows), np.diff(ends, prepend=0))
+        return np.concatenate(tokens), counts
 
 
 def speller(vocabulary: Vocabulary) -> dict[int, bytes]:
@@ -96,9 +203,9 @@ def speller(vocabulary: Vocabulary) -> dict[int, bytes]:
         i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
 
 
-def decode(tokens: array | list[int], spelling: dict[int, bytes]) -> str:
+def decode(tokens: np.ndarray, spelling: dict[int, bytes]) -> str:
     """The text of some tokens, without the space that encoding put in front."""
-    return b"".join(map(spelling.__getitem__, tokens)).decode("utf-8", "surrogatepass")[1:]
+    return b"".join(map(spelling.__getitem__, tokens.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: Column | None = None, smoothing: float = 1e-3,
@@ -111,20 +218,15 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: Column | None
     of the three names in ``docs`` are replaced.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices, spelling = Lattices(vocabulary, smoothing), speller(vocabulary)
+        sampler, spelling = Sampler(vocabulary, smoothing), speller(vocabulary)
         for batch in batches:
-            tokens, lossless = [], []
-            for key, text in zip(batch.column("_key"), batch.column("text")):
-                text = text.as_py() or ""
-                tokens.append(sample(text, lattices, f"{seed}/{key.as_py()}"))
-                lossless.append(decode(tokens[-1], spelling) == text)
-            offsets, flat = array("i", [0]), array("i")
-            for t in tokens:
-                flat.extend(t)
-                offsets.append(len(flat))
-            ids = pa.ListArray.from_arrays(*(pa.array(np.frombuffer(x, np.int32)) for x in (offsets, flat)))
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            tokens, counts = sampler.sample(texts, [f"{seed}/{key}" for key in batch.column("_key").to_pylist()])
+            offsets = np.r_[0, np.cumsum(counts)]
+            lossless = [decode(tokens[a:b], spelling) == text for a, b, text in zip(offsets, offsets[1:], texts)]
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens))
             columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in ("_key", "text")}
-            columns |= {"token_ids": ids, "n_tokens": pa.array(map(len, tokens), pa.int64()),
+            columns |= {"token_ids": ids, "n_tokens": pa.array(counts),
                         "lossless": pa.array(lossless, pa.bool_())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 

@@ -4,10 +4,11 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
-from orchard.llm.piece_codec import Lattices, decode, encode_documents, sample, speller
+from orchard.llm.piece_codec import Sampler, decode, encode_documents, speller
 from orchard.llm.piece_counts import SegmentCounter, count_pieces
 from orchard.llm.pieces import SEGMENT, Vocabulary, load_vocabulary
 
@@ -32,14 +33,26 @@ def test_counts_equal_the_tokenizer():
 
 def test_samples_follow_the_path_weights():
     vocabulary = Vocabulary([("a", 300, -1.0), ("aa", 301, -1.5), (" ", 302, -1.0)], list(range(256)))
-    lattices, drawn = Lattices(vocabulary, 1.0), collections.Counter()
-    for i in range(8000):
-        drawn[tuple(sample("aaa", lattices, str(i)))] += 1
+    tokens, counts = Sampler(vocabulary, 1.0).sample(["aaa"] * 8000, [str(i) for i in range(8000)])
+    drawn = collections.Counter(tuple(path.tolist()) for path in np.split(tokens, np.cumsum(counts)[:-1]))
     weights = {(302, 300, 300, 300): math.exp(-4), (302, 301, 300): math.exp(-3.5), (302, 300, 301): math.exp(-3.5)}
     for path, weight in weights.items():
         assert drawn[path] / 8000 == pytest.approx(weight / sum(weights.values()), abs=0.03)
 
 
+def test_draws_do_not_depend_on_neighbours():
+    """A text gets the same tokens alone as among others; a very long one comes back whole."""
+    vocabulary = load_vocabulary()
+    sampler, spelling = Sampler(vocabulary, 1e-3), speller(vocabulary)
+    texts = ["one  two three ", "", " tail of spaces   ", "漢字😀 mixed é", "long words " * 60_000, "last"]
+    keys = [f"key {i}" for i in range(len(texts))]
+    tokens, counts = sampler.sample(texts, keys)
+    together = np.split(tokens, np.cumsum(counts)[:-1])
+    for text, key, found in zip(texts, keys, together):
+        assert decode(found, spelling) == text
+        assert sampler.sample([text], [key])[0].tolist() == found.tolist()
+
+
 def test_documents_round_trip(spark):
     vocabulary = load_vocabulary()
     texts = [None, "", " ", "  two  spaces ", "line\nbreak\ttab", "▁mark", "é😀漢字", "x" * 500, "Plain words here."]
@@ -48,7 +61,7 @@ def test_documents_round_trip(spark):
     found = encode_documents(docs, vocabulary).collect()
     assert len(found) == len(texts) + 2 and all(r.lossless for r in found)
     spelling, tokens = speller(vocabulary), {r.doc_id: r.token_ids for r in found}
-    assert [decode(tokens[i], spelling) for i in range(len(texts))] == [t or "" for t in texts]
+    assert [decode(np.array(tokens[i]), spelling) for i in range(len(texts))] == [t or "" for t in texts]
     assert len({tuple(r.token_ids) for r in found if r.doc_id == 8}) == 1
     counted = {r.doc_id: r.n_tokens for r in count_pieces(docs, vocabulary).collect()}
     assert counted[0] == counted[1] == 0 and counted[8] > 0
