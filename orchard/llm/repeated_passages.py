@@ -2,9 +2,10 @@
 
 A rolling hash marks places in every text that depend only on the bytes around them, so equal passages are marked, and
 cut into phrases, alike. Most phrases occur once and are settled by one count over the dictionary of distinct phrases.
-A phrase that repeats with all its surroundings is a repeat throughout. Only where equal phrases differ in their
-surroundings are single positions compared, by the first ``length`` bytes of the text from there: two suffixes of the
-corpus that agree on those stand next to each other in corpus order, and nothing else counts here.
+A phrase that repeats with all its surroundings is a repeat throughout. Where equal phrases differ in their
+surroundings, they are cut into short stretches and counted again. Only what is still open then, mostly the ends of
+repeated passages, is compared position by position, by the first ``length`` bytes of the text from there: two suffixes
+of the corpus that agree on those stand next to each other in corpus order, and nothing else counts here.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ from orchard.tables import read_table
 #: Bytes that the rolling hash sees at once.
 GRAM = 16
 
+#: Positions in a stretch of an open phrase.
+STRETCH = 32
+
 
 def reach(length: int) -> int:
     """Bytes from a passage's start within which its mark lies. More of them make fewer, less telling phrases."""
-    return 5 * length // 8
+    return 3 * length // 4
 
 
 def phrase_marks(data: bytes, length: int) -> np.ndarray:
@@ -61,9 +65,14 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-RUN, RUN_SQL = pa.struct([("start", pa.int32()), ("stop", pa.int32())]), "struct<start:int,stop:int>"
-PHRASE = pa.struct([("core", pa.int64()), ("whole", pa.int64()), ("copies", pa.int32()), *RUN])
-PHRASE_SQL = "struct<core:long,whole:long,copies:int,start:int,stop:int>"
+#: A run of positions is one number, ``start << 32 | stop``: short rows make small shuffles.
+PHRASE = pa.struct([("core", pa.int64()), ("whole", pa.int64()), ("copies", pa.int32()), ("run", pa.int64())])
+PHRASE_SQL = "struct<core:long,whole:long,copies:int,run:long>"
+
+
+def bounds(runs: list[int] | None) -> list[tuple[int, int]]:
+    """The (start, stop) of every run."""
+    return [(run >> 32, run & 0xFFFFFFFF) for run in runs or ()]
 
 
 def with_phrases(texts: DataFrame, length: int) -> DataFrame:
@@ -90,14 +99,51 @@ def with_phrases(texts: DataFrame, length: int) -> DataFrame:
                             again.append((a, b))
                         else:
                             found[whole] = {"core": digest(data[at:at + core]), "whole": whole, "copies": 1,
-                                            "start": a, "stop": b}
-                repeated.append([dict(zip(("start", "stop"), r)) for r in merged(again)])
+                                            "run": a << 32 | b}
+                repeated.append([a << 32 | b for a, b in merged(again)])
                 phrases.append(list(found.values()))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(repeated, pa.list_(RUN)),
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(repeated, pa.list_(pa.int64())),
                                               pa.array(phrases, pa.list_(PHRASE))], ["key", "id", "repeated", "phrases"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(work, f"key binary, id {kind}, repeated array<{RUN_SQL}>, phrases array<{PHRASE_SQL}>")
+    return texts.mapInArrow(work, f"key long, id long, repeated array<long>, phrases array<{PHRASE_SQL}>")
+
+
+def stretches(texts: DataFrame, length: int) -> DataFrame:
+    """Rows (core, whole, copies, key, id, run) as of phrases, for the stretches of the phrases in the texts' ``runs``.
+
+    Stretches are laid out from the phrase's mark, so copies are cut alike, and share more bytes than phrases do.
+    """
+    digest = lambda data: xxhash.xxh3_64_intdigest(data) - (1 << 63)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, number, data, runs in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "data", "runs"))):
+                for start, stop in bounds(runs):
+                    mark = start + int(phrase_marks(data[start:start + length], length)[0])
+                    # The stretch's last position; the first one that reaches into the phrase may begin before it.
+                    for end in range(mark - (mark - start) // STRETCH * STRETCH, stop + STRETCH - 1, STRETCH):
+                        a, b = max(start, end - STRETCH + 1), min(stop, end + 1)
+                        rows.append((digest(data[end:end - STRETCH + 1 + length]), digest(data[a:b - 1 + length]), 1,
+                                     key, number, a << 32 | b))
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                             ["core", "whole", "copies", "key", "id", "run"])
+
+    return texts.select("key", "id", "data", "runs").mapInArrow(
+        work, "core long, whole long, copies long, key long, id long, run long")
+
+
+def settled(phrases: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(repeated, open): runs (key, run) that repeat throughout, and one place of each that may in part (key, places).
+
+    ``dictionary`` has the distinct phrases with their number of copies and one place where each stands.
+    """
+    again = dictionary.where("copies > 1").select("whole")
+    repeated = phrases.select("whole", "key", "run").join(again, "whole", "left_semi").select("key", "run")
+    varied = dictionary.groupBy("core").count().where("count > 1").select("core")
+    return repeated, dictionary.join(varied, "core").groupBy("key").agg(
+        F.collect_list(F.struct("id", "run")).alias("places"))
 
 
 def prefix_hashes(texts: DataFrame, length: int) -> DataFrame:
@@ -107,13 +153,13 @@ def prefix_hashes(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for key, data, runs in zip(*(batch.column(c) for c in ("key", "data", "runs"))):
                 data = data.as_py()
-                at = [i for r in runs.as_py() for i in range(r["start"], r["stop"])]
+                at = [i for start, stop in bounds(runs.as_py()) for i in range(start, stop)]
                 hashes = np.array([xxhash.xxh3_64_intdigest(data[i:i + length]) for i in at], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array([key.as_py()] * len(at), pa.binary()),
+                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), key.as_py(), np.int64)),
                      pa.array(at, pa.int32())], ["prefix", "key", "at"])
 
-    return texts.select("key", "data", "runs").mapInArrow(work, "prefix long, key binary, at int")
+    return texts.select("key", "data", "runs").mapInArrow(work, "prefix long, key long, at int")
 
 
 def equal_neighbours(prefixes: DataFrame) -> DataFrame:
@@ -134,31 +180,34 @@ def equal_neighbours(prefixes: DataFrame) -> DataFrame:
             waiting, held = bool(again[-1]), rows.slice(len(again) - 1).combine_chunks().to_batches()[0]
             yield from rows.slice(0, done).filter(pa.array(again[:done])).select(["key", "at"]).to_batches()
 
-    return prefixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(work, "key binary, at int")
+    return prefixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(work, "key long, at int")
 
 
 def repeated_starts(spark: SparkSession, texts: DataFrame, length: int) -> DataFrame:
-    """Columns key and runs: where passages start that also start elsewhere. ``texts`` has key, id and data (binary)."""
-    parsed = materialise(spark, with_phrases(texts, length), "phrases")
+    """Columns key and runs: where passages start that also start elsewhere. ``texts`` has key, doc_id and data (binary)."""
+    parsed = materialise(spark, with_phrases(texts.select("key", F.xxhash64("doc_id").alias("id"), "data"), length), "phrases")
     phrases = parsed.select("key", "id", F.explode("phrases").alias("p")).select("key", "id", "p.*")
+    # All of a phrase's first values come from the same row. Which one it is may change between runs, so it is written.
     dictionary = materialise(spark, phrases.groupBy("core", "whole").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "id", "start", "stop")).alias("one")), "dictionary")
+        F.sum("copies").alias("copies"), *(F.first(c).alias(c) for c in ("key", "id", "run"))), "dictionary")
+    throughout, varied = settled(phrases, dictionary)
 
-    again = dictionary.where("copies > 1").select("core", "whole")
-    throughout = phrases.join(again, ["core", "whole"]).select("key", "start", "stop")
+    def one_copy(places: DataFrame) -> DataFrame:
+        here = F.filter("places", lambda place: place["id"] == F.xxhash64("doc_id"))
+        return texts.join(places, "key").select("key", F.xxhash64("doc_id").alias("id"), "data",
+                                                here["run"].alias("runs")).where(F.size("runs") > 0)
 
-    varied = dictionary.groupBy("core").count().where("count > 1").select("core")
-    open_runs = dictionary.join(varied, "core").groupBy(
-        F.col("one.key").alias("key"), F.col("one.id").alias("one_id")).agg(
-        F.collect_list(F.struct("one.start", "one.stop")).alias("runs"))
-    one_copy = texts.join(open_runs, "key").where(F.col("id").eqNullSafe(F.col("one_id")))
-    single = equal_neighbours(prefix_hashes(one_copy, length)).select(
-        "key", F.col("at").alias("start"), (F.col("at") + 1).alias("stop"))
+    # From here on nothing is written, so that all joins with the texts read the same shuffle of them.
+    short = stretches(one_copy(varied), length)
+    inside, ends = settled(short, short.groupBy("core", "whole").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "id", "run")).alias("one"))
+        .select("core", "whole", "copies", "one.*"))
+    single = equal_neighbours(prefix_hashes(one_copy(ends), length)).select(
+        "key", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("at") + 1).alias("run"))
 
-    within = parsed.select("key", F.explode("repeated").alias("r")).select("key", "r.start", "r.stop")
-    # Copies of a text have the same runs; distinct rows keep a text with many copies from gathering them all.
-    return throughout.unionByName(single).unionByName(within).distinct().groupBy("key").agg(
-        F.collect_list(F.struct("start", "stop")).alias("runs"))
+    within = parsed.select("key", F.explode("repeated").alias("run"))
+    # Copies of a text have the same runs, so a set holds no more of them than one copy has.
+    return throughout.unionByName(inside).unionByName(single).unionByName(within).groupBy("key").agg(F.collect_set("run").alias("runs"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
@@ -171,9 +220,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     if length < 4 * GRAM:
         raise ValueError(f"passages must have at least {4 * GRAM} bytes")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    # A key that is never null lets both joins below share one shuffle of the texts.
-    key = F.coalesce(F.unhex(F.md5(data)), F.lit(b""))
-    texts = docs.select(key.alias("key"), F.col("doc_id").alias("id"), data.alias("data"))
+    # Equal texts share a key. All joins take the same columns, so that they share one shuffle of the texts.
+    texts = docs.select(F.xxhash64(data).alias("key"), "doc_id", data.alias("data"))
     runs = repeated_starts(spark, texts, length)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +229,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
             kept, spans = [], []
             for data, runs in zip(batch.column("data"), batch.column("runs")):
                 data, at, parts = data.as_py(), 0, []
-                gone = merged([(r["start"], r["stop"] - 1 + length) for r in runs.as_py() or ()])
+                gone = merged([(start, stop - 1 + length) for start, stop in bounds(runs.as_py())])
                 for a, b in gone:
                     parts.append(data[at:a])
                     at = b
@@ -191,7 +239,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
                                               pa.array(spans, pa.int64())], ["doc_id", "data", "n_bytes", "n_spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    cut = texts.join(runs, "key", "left").select(F.col("id").alias("doc_id"), "data", "runs", F.length("data").cast("long").alias("size"))
+    cut = texts.join(runs, "key", "left").select("doc_id", "data", "runs", F.length("data").cast("long").alias("size"))
     return cut.mapInArrow(work, f"doc_id {kind}, data binary, n_bytes long, n_spans long").withColumn(
         "n_removed", F.col("n_bytes") - F.length("data"))
 
