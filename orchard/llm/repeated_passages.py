@@ -115,20 +115,27 @@ def stretches(texts: DataFrame, length: int) -> DataFrame:
     """
     digest = lambda data: xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
+    def packed(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                          ["core", "whole", "copies", "key", "id", "run"])
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple[int, ...]] = []
         for batch in batches:
-            rows = []
-            for key, number, data, runs in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "data", "runs"))):
-                for start, stop in bounds(runs):
+            for key, number, data, runs in zip(*(batch.column(c) for c in ("key", "id", "data", "runs"))):
+                key, number, data = key.as_py(), number.as_py(), data.as_py()
+                for start, stop in bounds(runs.as_py()):
                     mark = start + int(phrase_marks(data[start:start + length], length)[0])
                     # The stretch's last position; the first one that reaches into the phrase may begin before it.
                     for end in range(mark - (mark - start) // STRETCH * STRETCH, stop + STRETCH - 1, STRETCH):
                         a, b = max(start, end - STRETCH + 1), min(stop, end + 1)
                         rows.append((digest(data[end:end - STRETCH + 1 + length]), digest(data[a:b - 1 + length]), 1,
                                      key, number, a << 32 | b))
-            columns = zip(*rows) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             ["core", "whole", "copies", "key", "id", "run"])
+                if len(rows) > 10_000:
+                    yield packed(rows)
+                    rows = []
+        if rows:
+            yield packed(rows)
 
     return texts.select("key", "id", "data", "runs").mapInArrow(
         work, "core long, whole long, copies long, key long, id long, run long")
