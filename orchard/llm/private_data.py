@@ -22,6 +22,7 @@ from orchard.llm.common import materialise
 from orchard.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+PHONE_LABEL = KINDS.index("phone")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -42,6 +43,11 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(twice[int(d)] for d in digits[-2::-2])) % 10 == 0
 
 
+def in_range(address: re.Match[str]) -> bool:
+    """Whether the four parts of a match of ``IP`` are at most 255."""
+    return all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in address.groups())
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(kind, start, end) of the well-formed matches, by kind and then start; time is linear in the text."""
     found: list[Span] = []
@@ -55,8 +61,7 @@ def pattern_spans(text: str) -> list[Span]:
             found.append((0, start, domain.end()))
         free = domain.end() if domain else at + 1
         at = text.find("@", free)
-    found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256
-                                                               for p in m.groups())]
+    found += [(1, *m.span()) for m in IP.finditer(text) if in_range(m)]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = m[0].replace(" ", "").replace("-", "")
@@ -79,14 +84,21 @@ def loose_spans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
-def identity(mention: str) -> str:
-    """What variants of one entity share: the last ten digits and rough kind of a number, or an address in plain form."""
+def identity(mention: str, label: int = -1) -> str:
+    """What variants of one entity share: the last digits and rough kind of a number, or an address in plain form.
+
+    A phone number has a country code or a trunk zero in one place and not in another, and national numbers may be as
+    short as eight digits. So the zero is dropped and the last eight digits count. ``label`` is the kind that a pattern
+    found, if any: it tells a phone number written with dots from an IP address.
+    """
     if "@" in mention or " at" in mention or "(at" in mention or "[at" in mention:
         plain = re.sub(r" ?[\[(] ?dot ?[\])] ?", ".", re.sub(r" ?(?:[\[(] ?at ?[\])]|@) ?", "@", mention))
         return plain.replace(" ", "").lower()
     digits = re.sub(r"[^0-9]", "", mention)
-    form = "card" if len(digits) > 15 else "ip" if mention.count(".") == 3 else "number"
-    return f"{digits[-10:]}/{form}"
+    address = IP.fullmatch(mention) if label != PHONE_LABEL else None
+    if address and in_range(address):
+        return f"{'.'.join(str(int(p)) for p in address.groups())}/ip"
+    return f"{digits[-10:]}/card" if len(digits) > 15 else f"{digits.removeprefix('0')[-8:]}/number"
 
 
 def shape(mention: str) -> str:
@@ -111,7 +123,7 @@ def with_mentions(docs: DataFrame) -> DataFrame:
                     before = np.searchsorted(starts, [b for _, _, b in loose])
                     reach = np.maximum.accumulate(ends)
                     loose = [x for x, k in zip(loose, before) if k == 0 or reach[k - 1] <= x[1]]
-                rows.append([{"label": k, "start": a, "end": b, "identity": identity(text[a:b]),
+                rows.append([{"label": k, "start": a, "end": b, "identity": identity(text[a:b], k),
                               "shape": shape(text[a:b])}
                              for k, a, b in sorted([*base, *loose], key=lambda s: s[1:])])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, MENTIONS)], ["doc_id", "mentions"])
@@ -129,7 +141,7 @@ def learn_potentials(mentions: DataFrame, doubt: float = 0.1) -> dict:
     """Log potentials counted over all documents.
 
     ``doubt`` is the assumed share of mentions whose label the patterns get wrong (an entity in an odd format counts
-    as none). It keeps the form of a mention from outweighing what is known about the same digits elsewhere.
+    as none). It keeps the form of a mention from outweighing its neighbours and its variants.
     """
     label = lambda m: m["label"] + 1
     one = mentions.select("doc_id", F.posexplode("mentions").alias("at", "m"))
@@ -194,10 +206,18 @@ def labeller(model: dict, agree: float, certainty: float) -> Callable[[list[list
             return added
         unary = np.array([model["unary"].get(m["shape"], unseen) for _, m in nodes])
         known = np.array([m["label"] for _, m in nodes])
-        unary[known >= 0] = -1e3
-        unary[known >= 0, known[known >= 0] + 1] = 0
+        # Seven digits, as of a number without its area code, hang on the phone number that ends in them.
+        whole = {(d, m["identity"][1:]): m["identity"] for d, m in nodes if m["label"] == PHONE_LABEL}
         hubs: dict[tuple[int, str], int] = {}
-        hub = np.array([hubs.setdefault((d, m["identity"]), len(hubs)) for d, m in nodes])
+        hub = np.array([hubs.setdefault((d, whole.get((d, m["identity"]), m["identity"])), len(hubs))
+                        for d, m in nodes])
+        # A pattern match settles the kind of all mentions on its node: forms that no pattern knows count as no entity
+        # in the potentials, and where they are common, that would outweigh the same digits elsewhere.
+        settled = np.full(len(hubs), -1)
+        settled[hub[known >= 0]] = known[known >= 0]
+        settled = settled[hub]
+        unary[settled >= 0] = -1e3
+        unary[settled >= 0, settled[settled >= 0] + 1] = 0
         owner = np.array([d for d, _ in nodes])
         chance = marginals(unary, chain, np.r_[False, owner[1:] == owner[:-1]], hub, agree)
         best = chance[:, 1:].argmax(axis=1)
@@ -212,8 +232,8 @@ def labeller(model: dict, agree: float, certainty: float) -> Callable[[list[list
 def find_private_data(spark: SparkSession, docs: DataFrame, agree: float = 5.0, certainty: float = 0.8) -> DataFrame:
     """Columns doc_id, base and added of every document: arrays of (kind, start, end) in code points, end exclusive.
 
-    ``agree`` is the log potential for two mentions of one identity to have the same label; ``certainty`` the least
-    marginal probability of an added span. Null and empty texts have no spans; repeated rows are labelled one by one;
+    ``agree`` is the log potential for a mention to have the label of its identity, where no pattern settles that;
+    ``certainty`` the least marginal probability of an added span. Null and empty texts have no spans; repeated rows are labelled one by one;
     an empty table gives an empty result; columns other than doc_id and text are ignored.
     """
     mentions = materialise(spark, with_mentions(docs), "mentions")

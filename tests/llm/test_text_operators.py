@@ -167,6 +167,20 @@ def test_private_data_variants(spark, docs, rows, nothing):
     assert private_data.find_private_data(spark, nothing).count() == 0
 
 
+def test_phone_number_variants(spark):
+    """Invented phone numbers: national forms are masked beside the international one, however common the form is."""
+    pairs = [("+33 1 23 45 67 89", "01 23 45 67 89"), ("+34 612 345 678", "612 345 678"),
+             ("+1.415.555.2671", "(415) 555-2671"), ("+1.212.255.0100", "212-255-0100"),
+             ("+45 12 34 56 78", "12 34 56 78"), ("+44 20 7946 0958", "(020) 7946 0958"),
+             ("+7 912 345-67-89", "8 912 345-67-89"), ("+1 415 555 2671", "555-2671"), ("+1 (000) 000-1234", "(000) 000-1234")]
+    texts = [f"{known}, also {variant}, not 98 76 54 32 10" for known, variant in pairs]
+    alone = [variant for _, variant in pairs] * 30
+    made = spark.createDataFrame(list(enumerate(texts + alone)), "doc_id long, text string")
+    masked = [r.text for r in private_data.mask_private_data(spark, made).orderBy("doc_id").collect()]
+    # The fourth is an IP address as well, behind its plus sign.
+    assert masked == ["<phone>, also <phone>, not 98 76 54 32 10"] * len(pairs) + alone
+
+
 def test_repeated_passages(spark, docs, rows, nothing):
     for length in (64, 400):
         data = [(i, (t or "").encode()) for i, t, *_ in rows]
