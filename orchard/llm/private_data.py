@@ -199,8 +199,7 @@ def labeller(model: dict, agree: float, certainty: float) -> Callable[[list[list
 
     def label(documents: list[list[dict]]) -> list[list[Span]]:
         added: list[list[Span]] = [[] for _ in documents]
-        # A document without an unlabelled mention, or without a labelled one to learn from, gains nothing.
-        open_docs = [d for d, ms in enumerate(documents) if len({m["label"] < 0 for m in ms}) == 2]
+        open_docs = [d for d, ms in enumerate(documents) if any(m["label"] < 0 for m in ms)]
         nodes = [(d, m) for d in open_docs for m in documents[d]]
         if not nodes:
             return added

@@ -181,6 +181,15 @@ def test_phone_number_variants(spark):
     assert masked == ["<phone>, also <phone>, not 98 76 54 32 10"] * len(pairs) + alone
 
 
+def test_private_data_without_a_match(spark):
+    """Invented card numbers: one with a wrong digit is labelled by its form, with or without an address beside it."""
+    cards = [f"card {n}" for n in range(4111111111110000, 4111111111111000) if private_data.luhn(str(n))]
+    texts = ["card 4111111111111112", "card 4111111111111112, unrelated to a@b.com", *cards]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.added] for r in private_data.find_private_data(spark, made).collect()}
+    assert found == {i: [(2, 5, 21)] if i < 2 else [] for i in range(len(texts))}
+
+
 def test_repeated_passages(spark, docs, rows, nothing):
     for length in (64, 400):
         data = [(i, (t or "").encode()) for i, t, *_ in rows]
