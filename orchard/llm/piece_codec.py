@@ -9,8 +9,6 @@ into blocks gives the same tokens.
 from __future__ import annotations
 
 import itertools
-import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,18 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.pieces import Vocabulary, load_vocabulary
+from orchard.llm.pieces import SEGMENT, Vocabulary, load_vocabulary
 from orchard.tables import read_table
 
-#: A word with the spaces before it. A longer run without spaces is cut, so that no segment's weights leave the range
-#: of a double; decoding is exact either way.
-STRETCH = re.compile(r" {0,8}[^ ]{1,24}| {1,32}")
-
-#: Every path to a position reads the same characters, so a factor for each of them changes no probability. This one
-#: keeps the weights of rare characters and of long pieces in range.
-PER_CHARACTER = 12.0
-
-#: Characters sampled at once; bounds a task's memory whatever the length of a text.
+#: Characters sampled at once, or a few more: a text is only cut where no piece can cross.
 BLOCK = 1 << 19
 
 #: Characters of distinct words whose lattices a task remembers.
@@ -60,8 +50,8 @@ class Sampler:
         used = [p for p in vocabulary.pieces if p[2] > -1e6]  # pieces below are marked as never to be used
         self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
         self.ids = np.array([number for _, number, _ in used], np.int32)
-        self.weights = np.array([math.exp(max(score * smoothing, -32.0) + PER_CHARACTER * len(piece))
-                                 for piece, _, score in used])
+        self.weights = np.array([max(score * smoothing, -32.0) for _, _, score in used])  # logarithms, as all weights
+        self.joined = {piece[i:i + 2] for piece, _, _ in used for i in range(len(piece) - 1)}
         # A trie of the pieces: a step is ``node << 21 | character``; the sorted steps lead to the nodes beside them.
         nodes = {"": 0}
         for piece, _, _ in used:
@@ -72,7 +62,7 @@ class Sampler:
         self.steps, self.reached = steps[order], order + 1
         self.piece_at = np.full(len(nodes) + 1, -1)
         self.piece_at[[nodes[piece] for piece, _, _ in used]] = np.arange(len(used))
-        self.spelled = math.exp(PER_CHARACTER - 32.0)
+        self.spelled = -32.0
         self.forget()
 
     def forget(self) -> None:
@@ -108,6 +98,11 @@ class Sampler:
         joined = "".join(words)
         within = ragged(np.zeros(len(words), np.int64), sizes)
         last, token, length = self.matches(joined, np.repeat(sizes, sizes) - within)
+        # Where no piece crosses, the lattice falls apart, and each part can start afresh.
+        crossing = np.cumsum(np.bincount(last - length + 2, minlength=len(joined) + 2)
+                             - np.bincount(last + 1, minlength=len(joined) + 2))[:len(joined)]
+        characters = np.arange(len(joined))
+        within = characters - np.maximum.accumulate(np.where(crossing > 0, 0, characters))
         bare = np.ones(len(joined), bool)
         bare[last[length == 1]] = False
         bare = np.flatnonzero(bare)
@@ -117,16 +112,24 @@ class Sampler:
         order = np.argsort(last, kind="stable")
         last, token, length, weight = last[order], token[order], length[order], weight[order]
 
-        # All words advance by one character together; a path's weight waits at its last character.
+        # All parts advance by one character together; a path's weight waits at its last character. There, weights are
+        # divided by their sum, whose logarithm is kept, so they stay in range however long a part is.
         totals, place = np.zeros(len(joined)), within[last]
-        by_place = np.argsort(place.astype(np.int8), kind="stable")
-        for step in np.split(by_place, np.cumsum(np.bincount(place))[:-1]):
+        by_place = np.argsort(place.astype(np.min_scalar_type(place.max(initial=0))), kind="stable")
+        ends = np.cumsum(np.bincount(place))
+        for start, end in zip(np.r_[0, ends[:-1]], ends):
+            step = by_place[start:end]
             at, size = last[step], length[step]
-            weight[step] *= np.where(size > place[step], 1.0, totals[at - size])
+            paths = weight[step] + np.where(size > place[step], 0.0, totals[at - size])
             first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-            totals[at[first]] = np.add.reduceat(weight[step], first)
-
-        sums = np.cumsum((weight / totals[last] * (1 << BITS)).astype(np.int64))
+            counts = np.diff(first, append=len(at))
+            most = np.maximum.reduceat(paths, first)
+            paths = np.exp(paths - np.repeat(most, counts))
+            sums = np.add.reduceat(paths, first)
+            totals[at[first]] = most + np.log(sums)
+            weight[step] = paths / np.repeat(sums, counts)
+
+        sums = np.cumsum((weight * (1 << BITS)).astype(np.int64))
         first = np.flatnonzero(np.r_[True, last[1:] != last[:-1]])  # every character has a piece that ends there
         bounds = sums - np.r_[0, sums[first[1:] - 1]][last]
         bounds[np.r_[first[1:], len(last)] - 1] = 1 << BITS
@@ -134,7 +137,7 @@ class Sampler:
 
     def block(self, parts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(tokens, places): token ids of texts in a row and the character at which each begins. Each part has a seed."""
-        segments = list(itertools.chain.from_iterable(map(STRETCH.findall, parts)))
+        segments = list(itertools.chain.from_iterable(map(SEGMENT.findall, parts)))
         text, known = "".join(parts), len(self.number)
         which = np.fromiter(map(self.number.__getitem__, segments), np.int64, len(segments))
         if len(self.number) > known:
@@ -178,13 +181,23 @@ class Sampler:
             self.forget()
         return ids, places
 
+    def parts(self, text: str) -> Iterator[tuple[int, str]]:
+        """(start, part) of a text cut about every ``BLOCK`` characters, between two that no piece has side by side."""
+        start = 0
+        while start < len(text):
+            end = start + BLOCK
+            while end < len(text) and text[end - 1:end + 1] in self.joined:
+                end += 1
+            yield start, text[start:end]
+            start = end
+
     def sample(self, texts: list[str], keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(tokens, counts): the token ids of all texts in a row, and how many each text has.
 
-        Texts get a space in front; empty ones have no tokens. Long texts are cut every ``BLOCK`` characters.
+        Texts get a space in front; empty ones have no tokens.
         """
-        cut = [(i, text[at:at + BLOCK], f"{at}/{keys[i]}") for i, text in enumerate(" " + t if t else "" for t in texts)
-               for at in range(0, len(text), BLOCK)]
+        cut = [(i, part, f"{at}/{keys[i]}") for i, text in enumerate(texts) if text
+               for at, part in self.parts(" " + text)]
         counts, tokens = np.zeros(len(texts), np.int64), [np.zeros(0, np.int32)]
         blocks = np.cumsum([len(part) for _, part, _ in cut]) // BLOCK
         for _, group in itertools.groupby(range(len(cut)), blocks.__getitem__):

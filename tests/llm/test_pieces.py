@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
+from orchard.llm import piece_codec
 from orchard.llm.piece_codec import Sampler, decode, encode_documents, speller
 from orchard.llm.piece_counts import SegmentCounter, count_pieces
 from orchard.llm.pieces import SEGMENT, Vocabulary, load_vocabulary
@@ -40,6 +41,26 @@ def test_samples_follow_the_path_weights():
         assert drawn[path] / 8000 == pytest.approx(weight / sum(weights.values()), abs=0.03)
 
 
+@pytest.mark.parametrize("length, block", [(2000, 1 << 19), (50, 16)])
+def test_long_runs_keep_one_lattice(monkeypatch, length, block):
+    """Pieces are drawn alike at every place of a run without spaces, also at the edges of blocks."""
+    monkeypatch.setattr(piece_codec, "BLOCK", block)
+    vocabulary = Vocabulary([("a", 300, -1.0), ("aa", 301, -1.0), (" ", 302, -1.0), ("\n", 303, -1.0)], list(range(256)))
+    run, keys = "a" * length + "\n" + "a" * length, [str(i) for i in range(400)]
+    tokens, counts = Sampler(vocabulary, 1.0).sample([run] * 400, keys)
+    crossed = np.zeros(2 * length + 2)
+    for path in np.split(tokens, np.cumsum(counts)[:-1]):
+        ends = np.cumsum(np.where(path == 301, 2, 1))
+        assert ends[-1] == len(crossed)
+        crossed[ends[path == 301] - 1] += 1
+    inner = np.r_[crossed[10:length - 10], crossed[length + 12:-10]] / 400
+    # With x = exp(-1), paths grow by g = (x + sqrt(x * x + 4 * x)) / 2 a character; a pair ends at a character with
+    # probability x / (g * g + x).
+    x = math.exp(-1)
+    g = (x + math.sqrt(x * x + 4 * x)) / 2
+    assert inner.mean() == pytest.approx(x / (g * g + x), abs=0.01) and inner.min() > 0.1
+
+
 def test_draws_do_not_depend_on_neighbours():
     """A text gets the same tokens alone as among others; a very long one comes back whole."""
     vocabulary = load_vocabulary()
