@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from orchard.tables import read_table
 
-TOKEN = re.compile(r"[^\W\d_]+|[.;!?\n]")
+#: An apostrophe parts words, as in "you're" or "l'idiot", except in a negation such as "isn't".
+TOKEN = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t(?![^\W\d_]))?|[.;!?\n]")
 
 #: Closed word classes in English, German, French and Spanish. Insults are learned.
 THREATS = "kill hurt destroy beat punish töten schlagen vernichten tuer tuerai frapper matar mataré golpear".split()
 TARGETS = "you your yours yourself du dich dir dein deine ihr tu toi ton ta vous votre usted ustedes te tú".split()
-NEGATIONS = "not never no isn't nicht kein keine nie pas jamais aucun nunca jamás ningún".split()
+NEGATIONS = "not never no nicht kein keine nie pas jamais aucun nunca jamás ningún".split()
 REPORTS = "said says wrote called quoted alleged sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, STOP = range(7)
@@ -66,7 +67,7 @@ class Lexicon(dict):
                                              (REPORT, REPORTS), (STOP, ".;!?\n")) for w in words}
 
     def __missing__(self, word: str) -> int:
-        found = self.closed.get(word, OTHER)
+        found = NEGATION if word.endswith(("n't", "n’t")) else self.closed.get(word, OTHER)
         if found == OTHER and any(word[:n] in self.stems for n in self.lengths):
             found = INSULT
         if len(self) >= self.most:

@@ -274,5 +274,8 @@ def test_toxicity_grammar_separates_stances():
     assert classes("a moron") == {"insult_plain_asserted"}
     assert classes("you are a moron") == {"insult_aimed_asserted"}
     assert classes("you are not a moron") == {"insult_aimed_negated"}
+    for negation in ("aren't", "AREN’T", "don't be", "won't be"):
+        assert classes(f"you {negation} a moron") == {"insult_aimed_negated"}
+    assert classes("you're a moron") == classes("tu es l'moron") == {"insult_aimed_asserted"}
     assert classes("she said he is one of the morons") == {"insult_plain_reported"}
     assert classes("she said so. Moron!") == {"insult_plain_asserted"}
