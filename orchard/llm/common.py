@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +53,28 @@ def ranked(spark: SparkSession, df: DataFrame, order: list[Column], name: str) -
     within = Window.partitionBy("_range").orderBy(*order)
     return (spread.join(F.broadcast(starts), "_range")
             .withColumn(name, F.col("_start") + F.row_number().over(within) - 1).drop("_range", "_start"))
+
+
+def map_rows(df: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str,
+             most_characters: int = 1 << 22) -> DataFrame:
+    """``df`` with each partition's rows passed through ``work`` as one stream of tuples, in order.
+
+    Rows go back in batches of at most 5,000 rows and about ``most_characters`` characters, so neither side is held whole.
+    """
+    kinds = df.sparkSession.createDataFrame([], schema).toArrow().schema
+
+    def batches(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*rows), kinds)], schema=kinds)
+
+        found, size = [], 0
+        for row in work(row for b in arrived for row in zip(*(c.to_pylist() for c in b.columns))):
+            found.append(row)
+            size += sum(len(value) for value in row if isinstance(value, str))
+            if len(found) == 5_000 or size > most_characters:
+                yield batch(found)
+                found, size = [], 0
+        if found:
+            yield batch(found)
+
+    return df.mapInArrow(batches, schema)
