@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from orchard.llm.pieces import SEGMENT, Vocabulary, load_vocabulary
 from orchard.tables import read_table
 
 #: Characters sampled at once, or a few more: a text is only cut where no piece can cross.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 
 #: Characters of distinct words whose lattices a task remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 
 #: Probabilities are whole multiples of 2^-31, so sums of them don't depend on what else is in the block.
 BITS = 31
@@ -50,7 +51,7 @@ class Sampler:
         used = [p for p in vocabulary.pieces if p[2] > -1e6]  # pieces below are marked as never to be used
         self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
         self.ids = np.array([number for _, number, _ in used], np.int32)
-        self.weights = np.array([max(score * smoothing, -32.0) for _, _, score in used])  # logarithms, as all weights
+        self.weights = np.array([score * smoothing for _, _, score in used])  # logarithms, as all weights
         self.joined = {piece[i:i + 2] for piece, _, _ in used for i in range(len(piece) - 1)}
         # A trie of the pieces: a step is ``node << 21 | character``; the sorted steps lead to the nodes beside them.
         nodes = {"": 0}
@@ -62,7 +63,7 @@ class Sampler:
         self.steps, self.reached = steps[order], order + 1
         self.piece_at = np.full(len(nodes) + 1, -1)
         self.piece_at[[nodes[piece] for piece, _, _ in used]] = np.arange(len(used))
-        self.spelled = -32.0
+        self.spelled = min(-32.0, self.weights.min(initial=0))  # a character without a piece of its own
         self.forget()
 
     def forget(self) -> None:
@@ -221,6 +222,15 @@ def decode(tokens: np.ndarray, spelling: dict[int, bytes]) -> str:
     return b"".join(map(spelling.__getitem__, tokens.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
+def portions(batch: pa.RecordBatch, most_bytes: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows with about ``most_bytes`` of text, so that few tokens wait to be sent."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+    run = np.cumsum(sizes, dtype=np.int64) // most_bytes
+    starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]]) if len(run) else run
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: Column | None = None, smoothing: float = 1e-3,
                      seed: int = 0) -> DataFrame:
     """``docs`` without text, with ``token_ids`` of a sampled segmentation, ``n_tokens`` and ``lossless``.
@@ -232,7 +242,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: Column | None
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler, spelling = Sampler(vocabulary, smoothing), speller(vocabulary)
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(portions, batches)):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             tokens, counts = sampler.sample(texts, [f"{seed}/{key}" for key in batch.column("_key").to_pylist()])
             offsets = np.r_[0, np.cumsum(counts)]

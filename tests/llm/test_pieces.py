@@ -41,6 +41,18 @@ def test_samples_follow_the_path_weights():
         assert drawn[path] / 8000 == pytest.approx(weight / sum(weights.values()), abs=0.03)
 
 
+def test_large_smoothing_draws_the_best_path():
+    """Pieces score below -32 once scaled, and still differ."""
+    rng = random.Random(8)
+    for _ in range(20):
+        vocabulary = made_vocabulary(rng)
+        scores = {i: s for _, i, s in vocabulary.pieces}
+        known = {p for p, _, _ in vocabulary.pieces if len(p) == 1}
+        text = "".join(rng.choice(sorted(known - {" "}) or ["a"]) for _ in range(40)) if known - {" "} else ""
+        tokens, _ = Sampler(vocabulary, 100.0).sample([text], ["key"])
+        assert sum(scores[t] for t in tokens.tolist()) == SegmentCounter(vocabulary)[" " + text][0] * bool(text)
+
+
 @pytest.mark.parametrize("length, block", [(2000, 1 << 19), (50, 16)])
 def test_long_runs_keep_one_lattice(monkeypatch, length, block):
     """Pieces are drawn alike at every place of a run without spaces, also at the edges of blocks."""
