@@ -77,10 +77,11 @@ def mixing_plan(spark: SparkSession, sizes: DataFrame, weights: tuple[int, ...]
         if (edge.agg(F.max("rows")).first()[0] or 0) <= 1:
             break
     # The bucket left at the end goes in or stays out as a whole, whichever comes nearer the target.
-    threshold = F.col("low") + F.when(F.col("left") * 2 >= F.col("words"), F.lit(1 << shift)).otherwise(0)
-    return (plan.join(edge.select("edge_source", threshold.alias("threshold")),
-                      same_source("source", "edge_source"), "left").drop("edge_source")
-            .withColumn("threshold", F.coalesce("threshold", F.lit(0)).cast("long")))
+    # A source taken as often as allowed gets no further copy, not even of documents without words.
+    threshold = F.when(F.col("copies") < most_copies, F.col("low") + F.when(
+        F.col("left") * 2 >= F.col("words"), F.lit(1 << shift)).otherwise(0))
+    return (plan.join(edge, same_source("source", "edge_source"), "left")
+            .select(*plan.columns, F.coalesce(threshold, F.lit(0)).cast("long").alias("threshold")))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

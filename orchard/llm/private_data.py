@@ -10,7 +10,6 @@ message passing. The potentials are counted over all documents, with the pattern
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from orchard.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 PHONE_LABEL = KINDS.index("phone")
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
@@ -76,7 +74,7 @@ def loose_spans(text: str) -> list[tuple[int, int]]:
     spans = [m.span() for m in NUMBER.finditer(text)]
     for m in AT_SIGN.finditer(text) if "(" in text or "[" in text or " @" in text or "@ " in text else ():
         start = m.start()
-        while start > 0 and m.start() - start < 64 and text[start - 1] in LOCAL_CHARS:
+        while start > 0 and text[start - 1] in LOCAL_CHARS:  # ends at the latest at the mark before
             start -= 1
         domain = SPELT_DOMAIN.match(text, m.end())
         if domain and start < m.start():
