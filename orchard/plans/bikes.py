@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators import graph
@@ -315,3 +315,40 @@ STATION_UNIQUE_TRIANGLES_SQL = _parsed_sql("""
 , u AS (SELECT DISTINCT greatest(src, dst) AS a, least(src, dst) AS b FROM trips WHERE src <> dst)
 SELECT x.a, x.b, y.b AS c FROM u x JOIN u y ON y.a = x.b JOIN u z ON z.a = x.a AND z.b = y.b
 """)
+
+
+def bikes_at_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes standing at each station at the end of each day on which some trip started; zero when none.
+
+    A bike has one row for each day it was ridden, its last trip of that day, which says where it stands until the day
+    before its next ride. Arrivals and departures are summed over the days, so idle bikes cost no row a day.
+    """
+    t = trips(spark, data_dir)
+    days = [r[0] for r in t.select(F.to_date("start_time")).distinct().collect()]  # as many as the calendar has
+    ridden = t.groupBy("bike_id", F.to_date("start_time").alias("day")).agg(
+        F.max(F.struct("start_time", "trip_id", "end_time", "dst")).alias("trip"))
+    next_day = F.lead("day").over(Window.partitionBy("bike_id").orderBy("day"))
+    arrived = F.greatest("day", F.to_date(F.col("trip.end_time") - F.expr("INTERVAL 1 MICROSECOND")))
+    stays = ridden.select(F.col("trip.dst").alias("station"), arrived.alias("first"), next_day.alias("until")).where(
+        "until IS NULL OR first < until")
+    changes = stays.select("station", F.explode(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))).alias("c")).where("c.day IS NOT NULL")
+    calendar = F.array(*map(F.lit, days)).cast("array<date>")
+    grid = _vertices(t).select(F.col("id").alias("station"), F.explode(calendar).alias("day"), F.lit(0).alias("change"),
+                               F.lit(True).alias("listed"))
+    daily = (changes.select("station", "c.*", F.lit(False).alias("listed")).unionByName(grid)
+             .groupBy("station", "day").agg(F.sum("change").alias("change"), F.max("listed").alias("listed")))
+    upto = F.sum("change").over(Window.partitionBy("station").orderBy("day"))
+    return daily.withColumn("bikes", upto).where("listed").select("station", F.col("day").alias("stock_date"), "bikes")
+
+
+BIKES_AT_STATIONS_SQL = _parsed_sql("""
+, s AS (SELECT src AS station FROM trips UNION SELECT dst FROM trips),
+d AS (SELECT DISTINCT CAST(start_time AS DATE) AS stock_date FROM trips),
+l AS (SELECT stock_date, bike_id, arg_max(dst, (start_time, trip_id)) AS dst, arg_max(end_time, (start_time, trip_id)) AS end_time
+      FROM d JOIN trips ON start_time < stock_date + INTERVAL 1 DAY GROUP BY ALL)
+SELECT s.station, d.stock_date, count(l.bike_id) AS bikes
+FROM s JOIN d ON TRUE LEFT JOIN l ON l.dst = s.station AND l.stock_date = d.stock_date AND l.end_time <= d.stock_date + INTERVAL 1 DAY
+GROUP BY ALL
+""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.positions import exact_percentiles
+from orchard.operators.running import last_known
 from orchard.plans.bikes import mad_outliers
 from orchard.session import work_path
 from orchard.tables import read_table
@@ -110,3 +111,23 @@ def activity_classifier(spark: SparkSession, data_dir: str, model_path: str | No
     model.write().overwrite().save(model_path or work_path(spark, "activity_classifier_model"))
     scored = model.transform(test)
     return scored.select("device", "reading_index", "gt", F.col("predicted_gt").alias("prediction"))
+
+
+def activity_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its user's latest known activity, for readings that came without one.
+
+    The hours of a user's readings are worked on apart, as one user may have a large share of all readings.
+    """
+    r = readings(spark, data_dir).select("user_name", "device", "reading_index", "creation_time", "gt")
+    hour = F.floor(F.col("creation_time") / 3_600_000_000_000)
+    filled = last_known(r, ["user_name"], ["creation_time", "device", "reading_index"], hour, "gt", "activity")
+    return filled.select("device", "reading_index", "user_name", "activity", F.col("gt").isNull().alias("filled"))
+
+
+ACTIVITY_FILLED_SQL = """
+WITH r AS (SELECT DISTINCT * FROM device_readings)
+SELECT device, reading_index, user_name, last_value(gt IGNORE NULLS) OVER (
+         PARTITION BY user_name ORDER BY creation_time, device, reading_index
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS activity, gt IS NULL AS filled
+FROM r
+"""

@@ -91,3 +91,20 @@ def active_sessions(spark: SparkSession, source_dir: str, work_dir: str, timeout
                                                F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
     return minutes.join(final, "minute", "left").select(
         "minute", F.coalesce("active_sessions", F.lit(0)).cast("long").alias("active_sessions"))
+
+
+def ip_sessions(spark: SparkSession, source_dir: str, work_dir: str, gap: str = "5 minutes",
+                files_per_trigger: int = 1) -> DataFrame:
+    """Sessions per client IP, closed by more than ``gap`` without a request.
+
+    Late requests of any age count, and one that falls between two sessions joins them. The open and closed sessions
+    stay in streaming state, and the last batch holds the result.
+    """
+    req = request_stream(spark, source_dir, files_per_trigger)
+    sessions = (req.groupBy("ip", F.session_window("request_time", gap).alias("span"))
+                .agg(F.count(F.lit(1)).alias("requests"))
+                .select("ip", F.col("span.start").alias("session_start"), F.col("span.end").alias("session_end"), "requests"))
+    run_available(sessions, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="complete")
+    rows = landed(spark, f"{work_dir}/out", "ip string, session_start timestamp, session_end timestamp, requests bigint")
+    latest = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == F.lit(latest)).drop("batch")
