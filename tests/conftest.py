@@ -15,7 +15,7 @@ from orchard.session import build_session
 
 TABLES = ["shop_orders", "order_lines", "products", "categories", "shop_customers", "movies", "movie_ratings",
           "bike_trips", "web_log", "trade_orders", "device_readings", "sequence_lines", "documents", "events",
-          "embeddings", "labels", "lineitem"]
+          "embeddings", "labels", "lineitem", "orders", "part", "customer"]
 
 
 def data_root() -> str:
@@ -54,7 +54,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
