@@ -52,3 +52,20 @@ def last_known(rows: DataFrame, groups: Sequence[str], order: Sequence[str], pie
     """
     known = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_known")))
     return running_max(rows, groups, order, piece, known, name).withColumn(name, F.col(name)["_known"])
+
+
+def previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str], piece: Column, value: str, name: str) -> DataFrame:
+    """``rows`` with the ``value`` of the row just before in its group, null for the first; rules as in ``running_sum``.
+
+    ``order`` must tell all rows of a group apart.
+    """
+    keys = [*groups, "_piece"]
+    rows = rows.withColumn("_piece", piece)
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    local = rows.withColumns({"_first": first, name: F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))})
+    ends = rows.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("_value")))["_value"].alias("_end"))
+    before = ends.select(*(F.col(k).alias(f"_of_{k}") for k in keys),
+                         F.lag("_end").over(Window.partitionBy(*groups).orderBy("_piece")).alias("_before"))
+    same = functools.reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    return (local.join(before, same).withColumn(name, F.when(F.col("_first"), F.col("_before")).otherwise(F.col(name)))
+            .drop("_piece", "_first", "_before", *(f"_of_{k}" for k in keys)))

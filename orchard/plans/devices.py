@@ -119,7 +119,7 @@ def activity_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     The hours of a user's readings are worked on apart, as one user may have a large share of all readings.
     """
     r = readings(spark, data_dir).select("user_name", "device", "reading_index", "creation_time", "gt")
-    hour = F.floor(F.col("creation_time") / 3_600_000_000_000)
+    hour = F.expr(f"creation_time DIV {3_600_000_000_000}")
     filled = last_known(r, ["user_name"], ["creation_time", "device", "reading_index"], hour, "gt", "activity")
     return filled.select("device", "reading_index", "user_name", "activity", F.col("gt").isNull().alias("filled"))
 

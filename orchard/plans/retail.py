@@ -158,11 +158,8 @@ FROM shop_customers c LEFT JOIN rev ON rev.order_customer_id = c.customer_id
 
 def category_month_revenue(spark: SparkSession, data_dir: str, month: str = "2024-01") -> DataFrame:
     """Finished-order revenue per category in ``month``; every category listed, 0.00 when none."""
-    lines = finished_lines(spark, data_dir, ["order_item_product_id", "order_item_subtotal"],
-                           order_filter=_in_month(month))
-    products = read_table(spark, data_dir, "products").select("product_id", "product_category_id")
-    per_category = (lines.join(products, lines["order_item_product_id"] == products["product_id"])
-                    .groupBy("product_category_id").agg(money_sum("order_item_subtotal").alias("rev")))
+    per_category = _product_revenue(spark, data_dir, _in_month(month)).groupBy("product_category_id").agg(
+        F.sum("product_revenue").cast(MONEY_TOTAL).alias("rev"))
     categories = read_table(spark, data_dir, "categories")
     return (categories.join(per_category, categories["category_id"] == per_category["product_category_id"], "left")
             .select("category_id", "category_department_id", "category_name",
@@ -380,19 +377,21 @@ FROM l WHERE order_item_product_id = 81 AND order_item_quantity > 4
 # Multi-level aggregates
 
 
-def _finished_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = finished_lines(spark, data_dir, ["order_item_product_id", "order_item_subtotal"])
+def _product_revenue(spark: SparkSession, data_dir: str, order_filter=None) -> DataFrame:
+    """Finished revenue of each known product with its category. The sums come first, so a best seller joins as one row."""
+    lines = finished_lines(spark, data_dir, ["order_item_product_id", "order_item_subtotal"], order_filter=order_filter)
+    sums = lines.groupBy("order_item_product_id").agg(money_sum("order_item_subtotal").alias("product_revenue"))
     products = read_table(spark, data_dir, "products").select("product_id", "product_category_id")
-    return lines.join(products, lines["order_item_product_id"] == products["product_id"])
+    return sums.join(products, sums["order_item_product_id"] == products["product_id"]).drop("order_item_product_id")
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished revenue by department, category and product with subtotals and a grand total (ROLLUP)."""
     categories = read_table(spark, data_dir, "categories").select("category_id", "category_department_id")
-    base = _finished_product_lines(spark, data_dir)
+    base = _product_revenue(spark, data_dir)
     base = base.join(categories, base["product_category_id"] == categories["category_id"])
     return (base.rollup("category_department_id", "category_id", "product_id")
-            .agg(money_sum("order_item_subtotal").alias("revenue"),
+            .agg(F.sum("product_revenue").cast(MONEY_TOTAL).alias("revenue"),
                  (F.grouping("category_department_id") + F.grouping("category_id")
                   + F.grouping("product_id")).cast("int").alias("level"))
             .select("category_department_id", "category_id", "product_id", "level", "revenue"))
@@ -527,9 +526,7 @@ FROM daily
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Best-selling products per category by finished revenue, ties kept (rank, not row number)."""
-    revenue = (_finished_product_lines(spark, data_dir)
-               .groupBy("product_category_id", "product_id")
-               .agg(money_sum("order_item_subtotal").alias("product_revenue")))
+    revenue = _product_revenue(spark, data_dir).select("product_category_id", "product_id", "product_revenue")
     by_revenue = Window.partitionBy("product_category_id").orderBy(F.col("product_revenue").desc())
     return (revenue.withColumn("product_rank", F.rank().over(by_revenue).cast("int"))
             .where(F.col("product_rank") <= top))

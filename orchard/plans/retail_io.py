@@ -171,11 +171,11 @@ def load_curated_lines(spark: SparkSession, data_dir: str, target: str, quaranti
         F.col("order_item_product_id").alias("product_id"), F.col("order_item_quantity").alias("quantity"),
         money("order_item_subtotal").alias("subtotal"), F.col("order_item_product_price").alias("product_price"),
         month_text("order_date").alias("order_month"))
-    (valid.repartition("order_month").write.mode("overwrite")
+    (valid.hint("rebalance", "order_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(target))
     rejected = checked.where(F.col("reject_reason").isNotNull()).select(
         *lines.columns, "reject_reason", month_text("order_date").alias("order_month"))
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rejected.hint("rebalance", "order_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_month").parquet(quarantine))
     checked.unpersist()
     return spark.read.schema(CURATED_SCHEMA).parquet(target).select(*CURATED_COLUMNS)
@@ -292,12 +292,27 @@ FROM shop_customers
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Job entry point: ``python -m orchard.plans.retail_io --config etl_config.json``."""
-    parser = argparse.ArgumentParser(description="Configured customer ETL job")
-    parser.add_argument("--config", required=True)
+    """Job entry point for the configured customer job and the curated load of order lines.
+
+    ``python -m orchard.plans.retail_io --config etl_config.json``, or
+    ``python -m orchard.plans.retail_io --load /data/shop --target /curated/lines --quarantine /curated/rejected``,
+    with ``--month 2024-06`` to replace one month only.
+    """
+    parser = argparse.ArgumentParser(description="Shop table jobs")
+    job = parser.add_mutually_exclusive_group(required=True)
+    job.add_argument("--config", help="configuration file of the customer job")
+    job.add_argument("--load", metavar="DATA_DIR", help="folder of the raw order tables")
+    parser.add_argument("--target", help="folder of the curated line table")
+    parser.add_argument("--quarantine", help="folder of the rejected lines")
+    parser.add_argument("--month", help="replace only this month, yyyy-MM")
     args = parser.parse_args(argv)
-    spark = build_session("orchard-config-etl")
-    run_config_etl(spark, args.config)
+    if args.load and not (args.target and args.quarantine):
+        parser.error("--load needs --target and --quarantine")
+    spark = build_session("orchard-shop-tables")
+    if args.config:
+        run_config_etl(spark, args.config)
+    else:
+        load_curated_lines(spark, args.load, args.target, args.quarantine, args.month)
 
 
 if __name__ == "__main__":

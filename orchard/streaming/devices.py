@@ -1,46 +1,48 @@
 """Streaming jobs over phone sensor readings arriving as Parquet files in arrival order.
 
 Event time is ``creation_time`` (epoch nanoseconds) truncated to microseconds.
-Readings arrive up to half an hour late, so watermarks are an hour behind.
-Window counts and de-duplication use Spark's built-in state; the three
-sequence-dependent jobs (activity runs, count windows, timeout sessions) keep
-a per-key state in ``applyInPandasWithState``: a summary of the settled past
-plus the readings still inside the watermark delay, so a late reading is
-placed by event time and the affected rows are emitted again.
+Window counts and de-duplication use Spark's built-in state. The current activity
+of each user is kept in ``applyInPandasWithState``: the last run of equal
+activities and the reading just before it, as nothing older can change the run.
+Groups of readings and sessions shift when a late reading comes between earlier
+ones, so these jobs land the readings as they arrive and cut them up when the
+stream has caught up. No reading is too late for any of them.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from orchard.operators.running import previous, running_max, running_sum
 from orchard.streaming.runner import landed, latest_per_key, run_available
 
 READING_SCHEMA = ("arrival_time bigint, creation_time bigint, device string, reading_index bigint, model string, "
                   "user_name string, gt string, x double, y double, z double")
 READING_COLUMNS = ["arrival_time", "creation_time", "device", "reading_index", "model", "user_name", "gt", "x", "y", "z"]
-#: How far behind the latest reading the sequence-dependent states still accept one; they hold what is not older.
-LATENESS = "1 day"
 
 
-def reading_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
-                   lateness: str | None = None) -> DataFrame:
-    """Readings with an ``event_time`` column; without ``lateness`` no reading is ever too late."""
+def reading_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Readings with an ``event_time`` column."""
     raw = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    timed = raw.withColumn("event_time", F.timestamp_micros(F.floor(F.col("creation_time") / 1000).cast("long")))
-    return timed if lateness is None else timed.withWatermark("event_time", lateness)
+    return raw.withColumn("event_time", F.timestamp_micros(F.expr("creation_time DIV 1000")))
 
 
-def unique_readings(spark: SparkSession, source_dir: str, lateness: str | None = None) -> DataFrame:
+def unique_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """One reading per (device, reading_index); copies are equal rows, so any survivor is the same.
 
-    Without ``lateness`` the state remembers every reading's key, and a copy is recognised however late it comes.
+    The state remembers every reading's key, and a copy is recognised however late it comes.
     """
-    readings = reading_stream(spark, source_dir, lateness=lateness)
-    keys = ["device", "reading_index"]
-    return readings.dropDuplicates(keys) if lateness is None else readings.dropDuplicatesWithinWatermark(keys)
+    return reading_stream(spark, source_dir).dropDuplicates(["device", "reading_index"])
+
+
+def landed_readings(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+    """All readings that have arrived, once each. The stream keeps no state; copies are dropped when the files are read."""
+    run_available(reading_stream(spark, source_dir), f"{work_dir}/readings", f"{work_dir}/checkpoint")
+    rows = landed(spark, f"{work_dir}/readings", f"{READING_SCHEMA}, event_time timestamp")
+    return rows.dropDuplicates(["device", "reading_index"])
 
 
 def device_dedup(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def device_watermark_counts(spark: SparkSession, source_dir: str, work_dir: str,
     then dropped, and readings arriving after that are discarded as late.
     """
     raw = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    timed = raw.withColumn("event_time", F.timestamp_micros(F.floor(F.col("creation_time") / 1000).cast("long")))
+    timed = raw.withColumn("event_time", F.timestamp_micros(F.expr("creation_time DIV 1000")))
     counts = (timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["device", "reading_index"])
               .groupBy(F.window("event_time", "10 minutes").alias("w"), "user_name")
               .agg(F.count(F.lit(1)).alias("readings"))
@@ -150,8 +152,7 @@ def _activity_runs(key, batches, state):
 
 def device_activity_state(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Each user's current activity: the last run of equal activities in event-time order."""
-    readings = unique_readings(spark, source_dir, LATENESS).select("user_name", "creation_time", "device", "reading_index",
-                                                         "gt", "event_time")
+    readings = reading_stream(spark, source_dir).select("user_name", "creation_time", "device", "reading_index", "gt")
     runs = readings.groupBy("user_name").applyInPandasWithState(
         _activity_runs,
         "user_name string, activity string, activity_start timestamp, activity_end timestamp, readings bigint",
@@ -163,140 +164,41 @@ def device_activity_state(spark: SparkSession, source_dir: str, work_dir: str) -
     return latest_per_key(rows, ["user_name"]).select("user_name", "activity", "activity_start", "activity_end", "readings")
 
 
-GROUP_SIZE = 500
+def hour(creation_time: str) -> Column:
+    """The piece in which a busy device's or user's readings are worked on."""
+    return F.expr(f"{creation_time} DIV {3_600_000_000_000}")
 
 
-def _count_windows(key, batches, state):
-    """Consecutive groups of GROUP_SIZE readings per device; state = settled count, settled part of the open group,
-    and the unsettled readings."""
-    cols = ["creation_time", "reading_index", "x", "y", "z"]
-    new = pd.concat([b[cols] for b in batches], ignore_index=True)
-    settled, g_n, g_first, g_last, g_sx, g_sy, g_sz = 0, 0, 0, 0, 0.0, 0.0, 0.0
-    buf = pd.DataFrame(columns=cols)
-    if state.exists:
-        settled, g_n, g_first, g_last, g_sx, g_sy, g_sz, cts, idxs, xs, ys, zs = state.get
-        buf = pd.DataFrame({"creation_time": list(cts), "reading_index": list(idxs), "x": list(xs), "y": list(ys),
-                            "z": list(zs)})
-    buf = (_stack([buf, new]).drop_duplicates(["reading_index"])
-           .sort_values(["creation_time", "reading_index"], kind="mergesort").reset_index(drop=True))
-    pos = settled + buf.index.to_numpy()
-    total = settled + len(buf)
-    out = []
-    first_group = settled // GROUP_SIZE
-    for g in range(first_group, total // GROUP_SIZE):
-        part = buf[(pos >= g * GROUP_SIZE) & (pos < (g + 1) * GROUP_SIZE)]
-        n0 = g_n if g == first_group else 0
-        cts = list(part["creation_time"])
-        first = g_first if (g == first_group and n0) else (cts[0] if cts else g_first)
-        last = max([g_last] + cts) if (g == first_group and n0) else max(cts)
-        sx = (g_sx if g == first_group else 0.0) + part["x"].sum()
-        sy = (g_sy if g == first_group else 0.0) + part["y"].sum()
-        sz = (g_sz if g == first_group else 0.0) + part["z"].sum()
-        out.append((key[0], g + 1, int(first), int(last), sx / GROUP_SIZE, sy / GROUP_SIZE, sz / GROUP_SIZE))
-    watermark_ns = state.getCurrentWatermarkMs() * 1_000_000
-    done = buf[buf["creation_time"] < watermark_ns]
-    for _, r in done.iterrows():
-        if g_n == 0:
-            g_first, g_last, g_sx, g_sy, g_sz = int(r["creation_time"]), int(r["creation_time"]), 0.0, 0.0, 0.0
-        g_n += 1
-        g_last = max(g_last, int(r["creation_time"]))
-        g_sx, g_sy, g_sz = g_sx + r["x"], g_sy + r["y"], g_sz + r["z"]
-        settled += 1
-        if g_n == GROUP_SIZE:
-            g_n, g_sx, g_sy, g_sz = 0, 0.0, 0.0, 0.0
-    rest = buf[buf["creation_time"] >= watermark_ns]
-    state.update((settled, g_n, g_first, g_last, g_sx, g_sy, g_sz, [int(v) for v in rest["creation_time"]],
-                  [int(v) for v in rest["reading_index"]], list(rest["x"]), list(rest["y"]), list(rest["z"])))
-    if out:
-        yield pd.DataFrame(out, columns=["device", "group_no", "first_time", "last_time", "mean_x", "mean_y", "mean_z"])
-
-
-def device_count_window_means(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    """Mean x, y and z of each full group of 500 consecutive readings per device (event-time order)."""
-    readings = unique_readings(spark, source_dir, LATENESS).select("device", "creation_time", "reading_index", "x", "y", "z",
-                                                         "event_time")
-    groups = readings.groupBy("device").applyInPandasWithState(
-        _count_windows,
-        "device string, group_no bigint, first_time bigint, last_time bigint, mean_x double, mean_y double, mean_z double",
-        "settled bigint, g_n bigint, g_first bigint, g_last bigint, g_sx double, g_sy double, g_sz double, "
-        "cts array<bigint>, idxs array<bigint>, xs array<double>, ys array<double>, zs array<double>",
-        "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(groups, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
-    rows = landed(spark, f"{work_dir}/out", "device string, group_no bigint, first_time bigint, last_time bigint, "
-                                            "mean_x double, mean_y double, mean_z double")
-    return latest_per_key(rows, ["device", "group_no"]).select(
-        "device", "group_no", "first_time", "last_time", "mean_x", "mean_y", "mean_z")
-
-
-SESSION_GAP_NS = 5_000_000_000
-SESSION_CAP = 1000
-
-
-def _sessions(key, batches, state):
-    """Sessions closed by a gap over five seconds or after SESSION_CAP readings; state = open settled session + unsettled readings."""
-    cols = ["creation_time", "device", "reading_index", "gt", "x"]
-    new = pd.concat([b[cols] for b in batches], ignore_index=True)
-    open_s = None
-    buf = pd.DataFrame(columns=cols)
-    if state.exists:
-        (has, no, start, last, n, gts, sx, cts, devs, idxs, bgts, xs) = state.get
-        open_s = [no, start, last, n, set(gts), sx] if has else None
-        buf = pd.DataFrame({"creation_time": list(cts), "device": list(devs), "reading_index": list(idxs),
-                            "gt": list(bgts), "x": list(xs)})
-    buf = (_stack([buf, new]).drop_duplicates(["device", "reading_index"])
-           .sort_values(["creation_time", "device", "reading_index"], kind="mergesort").reset_index(drop=True))
-    watermark_ns = state.getCurrentWatermarkMs() * 1_000_000
-
-    def walk(rows, current):
-        touched = {}
-        cur = None if current is None else list(current[:4]) + [set(current[4]), current[5]]
-        for ct, gt, x in rows:
-            if cur is None or cur[3] >= SESSION_CAP or ct - cur[2] > SESSION_GAP_NS:
-                cur = [(cur[0] + 1) if cur else 1, ct, ct, 0, set(), 0.0]
-            cur[2], cur[3] = ct, cur[3] + 1
-            if gt is not None and gt == gt:
-                cur[4].add(gt)
-            cur[5] += x
-            touched[cur[0]] = list(cur[:4]) + [set(cur[4]), cur[5]]
-        return cur, touched
-
-    triples = list(zip(buf["creation_time"].astype("int64"), buf["gt"], buf["x"].astype(float)))
-    _, touched = walk(triples, open_s)
-    settled_n = int((buf["creation_time"] < watermark_ns).sum())
-    settled_open, _ = walk(triples[:settled_n], open_s)
-    rest = buf.iloc[settled_n:]
-    st = settled_open if settled_open is not None else [0, 0, 0, 0, set(), 0.0]
-    state.update((settled_open is not None, st[0], st[1], st[2], st[3], sorted(st[4]), st[5],
-                  [int(v) for v in rest["creation_time"]], list(rest["device"]), [int(v) for v in rest["reading_index"]],
-                  [None if v != v else v for v in rest["gt"]], [float(v) for v in rest["x"]]))
-    if touched:
-        rows = [(key[0], no, s[1], s[2], s[3], sorted(s[4]), s[5] / s[3]) for no, s in sorted(touched.items())]
-        out = pd.DataFrame(rows, columns=["user_name", "session_no", "start_ns", "end_ns", "readings", "activities", "mean_x"])
-        out["session_start"] = _ts(out["start_ns"])
-        out["session_end"] = _ts(out["end_ns"])
-        yield out[["user_name", "session_no", "session_start", "session_end", "readings", "activities", "mean_x"]]
-
-
-def device_timeout_sessions(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    """User sessions that close after five idle seconds or a thousand readings, in event-time order."""
-    readings = unique_readings(spark, source_dir, LATENESS).select("user_name", "creation_time", "device", "reading_index", "gt",
-                                                         "x", "event_time")
-    sessions = readings.groupBy("user_name").applyInPandasWithState(
-        _sessions,
-        "user_name string, session_no bigint, session_start timestamp, session_end timestamp, readings bigint, "
-        "activities array<string>, mean_x double",
-        "has boolean, no bigint, start bigint, last bigint, n bigint, gts array<string>, sx double, cts array<bigint>, "
-        "devs array<string>, idxs array<bigint>, bgts array<string>, xs array<double>",
-        "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(sessions, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
-    rows = landed(spark, f"{work_dir}/out", "user_name string, session_no bigint, session_start timestamp, "
-                                            "session_end timestamp, readings bigint, activities array<string>, mean_x double")
-    # A late reading can join two sessions; the numbers beyond a user's latest one are then left over.
-    latest = rows.groupBy(F.col("user_name").alias("latest_user")).agg(
-        F.max(F.struct("batch", "session_no"))["session_no"].alias("latest_no"))
-    current = rows.join(latest, F.col("user_name").eqNullSafe(F.col("latest_user")) & (F.col("session_no") <= F.col("latest_no")))
-    return latest_per_key(current.drop("latest_user", "latest_no"), ["user_name", "session_no"]).select(
-        "user_name", "session_no", "session_start", "session_end", "readings", "activities", "mean_x")
+def device_count_window_means(spark: SparkSession, source_dir: str, work_dir: str, size: int = 500) -> DataFrame:
+    """Mean x, y and z of each full group of ``size`` consecutive readings per device (event-time order)."""
+    readings = landed_readings(spark, source_dir, work_dir).select("device", "creation_time", "reading_index", "x", "y", "z")
+    placed = running_sum(readings, ["device"], ["creation_time", "reading_index"], hour("creation_time"),
+                         F.lit(1).cast("long"), "place")
+    return placed.groupBy("device", (F.floor((F.col("place") - 1) / size) + 1).alias("group_no")).agg(
+        F.min("creation_time").alias("first_time"), F.max("creation_time").alias("last_time"),
+        F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"), F.avg("z").alias("mean_z"),
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") == size).drop("_n")
+
+
+def device_timeout_sessions(spark: SparkSession, source_dir: str, work_dir: str, idle_ns: int = 5_000_000_000,
+                            most: int = 1000) -> DataFrame:
+    """User sessions that close after five idle seconds or a thousand readings, in event-time order.
+
+    A stretch without an idle gap is cut after every ``most`` readings, so a session starts wherever a reading's distance
+    from the start of its stretch is a multiple of that.
+    """
+    rows = landed_readings(spark, source_dir, work_dir).select(
+        "user_name", "creation_time", "device", "reading_index", "gt", "x", "event_time")
+    user, order, piece = ["user_name"], ["creation_time", "device", "reading_index"], hour("creation_time")
+    rows = previous(rows, user, order, piece, "creation_time", "before")
+    rows = running_sum(rows, user, order, piece, F.lit(1).cast("long"), "place")
+    idle = F.col("before").isNull() | (F.col("creation_time") - F.col("before") > idle_ns)
+    rows = running_max(rows, user, order, piece, F.when(idle, F.col("place")), "start")
+    first = ((F.col("place") - F.col("start")) % most == 0).cast("long")
+    rows = running_sum(rows, user, order, piece, first, "session_no")
+    return rows.groupBy("user_name", "session_no").agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("readings"), F.array_sort(F.collect_set("gt")).alias("activities"), F.avg("x").alias("mean_x"))
 
 
 def score_readings(spark: SparkSession, source_dir: str, work_dir: str, model_path: str) -> DataFrame:
@@ -304,7 +206,7 @@ def score_readings(spark: SparkSession, source_dir: str, work_dir: str, model_pa
     from pyspark.ml import PipelineModel
 
     model = PipelineModel.load(model_path)
-    readings = unique_readings(spark, source_dir, LATENESS).where(
+    readings = unique_readings(spark, source_dir).where(
         F.col("gt").isNotNull() & (F.col("reading_index") % 5 == 0)).select("device", "reading_index", "gt", "x", "y", "z")
     scored = model.transform(readings).select("device", "reading_index", "gt", F.col("predicted_gt").alias("prediction"))
     run_available(scored, f"{work_dir}/out", f"{work_dir}/checkpoint")
