@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -65,30 +65,34 @@ def null_bypass_left_join(left: DataFrame, right: DataFrame, left_key: str, righ
 
 
 def range_lookup(points: DataFrame, value_col: str, ranges: DataFrame, low_col: str,
-                 high_col: str, bin_width: float | None = None,
-                 max_broadcast_rows: int = 10_000) -> DataFrame:
+                 high_col: str, max_broadcast_rows: int = 10_000) -> DataFrame:
     """Left join of each point to the ranges with low ≤ value ≤ high (both inclusive).
 
     A small range table (checked against ``max_broadcast_rows``) is broadcast and
-    compared directly. A larger one is cut into bins of ``bin_width``: each range
-    is listed under every bin it touches and each point looks only in its own
-    bin, turning the range condition into an equi-join plus a residual filter.
+    compared directly. Beyond that, the different values are looked up by bins:
+    each range lies in one or two bins of a grid about as wide as itself, and a
+    value looks into its bin of every grid in use, of which there are few. Wide
+    ranges among narrow ones therefore cost no more, and the points then join
+    their value's ranges on equality.
     """
     value = F.col(value_col)
-    if bin_width is None:
-        size = ranges.limit(max_broadcast_rows + 1).count()
-        if size <= max_broadcast_rows:
-            cond = (value >= ranges[low_col]) & (value <= ranges[high_col])
-            return points.join(F.broadcast(ranges), cond, "left")
-        raise ValueError("range table too large to broadcast; pass bin_width")
-    binned_ranges = ranges.withColumn(
-        "_bin", F.explode(F.sequence(F.floor(F.col(low_col) / bin_width).cast("long"),
-                                     F.floor(F.col(high_col) / bin_width).cast("long"))))
-    binned_points = points.withColumn("_bin", F.floor(value / bin_width).cast("long"))
-    cond = ((binned_points["_bin"] == binned_ranges["_bin"])
-            & (value >= binned_ranges[low_col]) & (value <= binned_ranges[high_col]))
-    joined = binned_points.join(binned_ranges, cond, "left")
-    return joined.drop(binned_points["_bin"]).drop(binned_ranges["_bin"])
+    if ranges.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        cond = (value >= ranges[low_col]) & (value <= ranges[high_col])
+        return points.join(F.broadcast(ranges), cond, "left")
+    low, high = (F.col(c).cast("double") for c in (low_col, high_col))
+    grid = F.ceil(F.log2(F.greatest(high - low, F.lit(2.0 ** -20)))).cast("int")
+    binned = ranges.where(low <= high).withColumn("_grid", grid)
+    grids = [r[0] for r in binned.select("_grid").distinct().collect()]
+
+    def bin_of(number: Column) -> Column:
+        return F.floor(number / F.pow(F.lit(2.0), F.col("_grid")))
+
+    binned = binned.withColumn("_bin", F.explode(F.array_distinct(F.array(bin_of(low), bin_of(high)))))
+    values = points.select(value.alias("_value")).where(value.isNotNull()).distinct().withColumn(
+        "_grid", F.explode(F.array(*map(F.lit, grids)).cast("array<int>")))
+    found = (values.withColumn("_bin", bin_of(F.col("_value").cast("double"))).join(binned, ["_grid", "_bin"])
+             .where((F.col("_value") >= F.col(low_col)) & (F.col("_value") <= F.col(high_col))).drop("_grid", "_bin"))
+    return points.join(found, value == F.col("_value"), "left").drop("_value")
 
 
 def save_bucketed(spark: SparkSession, df: DataFrame, table: str, key: str, buckets: int,

@@ -1,12 +1,8 @@
-"""Exact positions, percentiles and tiles inside groups, safe for hot groups.
-
-A window partitioned by the group sends every row of a group to one task. When
-one group holds a large share of the data that task becomes the straggler of the
-whole job (and Spark's exact ``percentile`` keeps the group's values in memory).
-Here a group larger than ``split_rows`` is cut into value ranges taken from a
-mergeable quantile sketch; each range is ranked in its own task, and the ranges
-are stitched together with per-range offsets. Equal sort values always fall in
-the same range, so the positions are exact.
+"""Exact positions, percentiles and tiles inside groups of any size.
+
+A window partitioned by the group sends every row of a group to one task, and Spark's exact ``percentile`` keeps a group's
+values in memory. Here rows are spread over tasks by ranges of (group, sort value) and numbered there. A large group
+covers several ranges, a small one shares its range with others, and each range's count tells where the next one goes on.
 """
 
 from __future__ import annotations
@@ -18,109 +14,89 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.session import checkpoint_root
+from orchard.operators.running import running_sum
+from orchard.session import written
 
 _GROUP = "_grp"
 _SORT = "_sv"
-_PIECE = "_piece"
+_ROW = "_row"
+
+
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` sorted by ``order`` and written once, with ``_row``: numbers that rise with the order, with gaps.
+
+    The bits from 33 on number the ranges. Their count follows the session's shuffle settings unless ``ranges`` is given.
+    """
+    spread = df.repartitionByRange(*order) if ranges is None else df.repartitionByRange(ranges, *order)
+    return written(df.sparkSession, spread.sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id()),
+                   "ranges")
+
+
+def joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which null keys meet each other."""
+    named = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    match = functools.reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys))
+    return left.join(named, match, how).drop(*(f"_r_{k}" for k in keys))
 
 
 def positions_within_groups(df: DataFrame, group_cols: Sequence[str], sort_value: Column,
                             tiebreak: Sequence[str] = (), pos_col: str = "pos",
-                            size_col: str = "group_size", split_rows: int = 4_000_000,
-                            pieces: int = 32, materialize: bool = False) -> DataFrame:
+                            size_col: str = "group_size", ranges: int | None = None) -> DataFrame:
     """Add ``pos_col``, the 0-based position of each row within its group.
 
     Rows are ordered by ``sort_value`` (numeric, date or timestamp; ascending,
     nulls first) and then by ``tiebreak``. Pass tie-break columns that make the
     order total whenever positions of tied rows matter. ``size_col`` gets the
-    group's row count. The broadcast tables hold at most
-    ``rows / split_rows`` groups times ``pieces`` bounds. When no group exceeds
-    ``split_rows`` (checked with one small aggregation) a plain window per
-    group is used. The input is read more than once; pass ``materialize`` when
-    it is an expensive join or aggregate, to checkpoint it once first.
+    group's row count.
     """
     groups = list(group_cols) or [_GROUP]
-    base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
-    base = base.withColumn(_SORT, sort_value)
-    if materialize:
-        checkpoint_root(base.sparkSession)
-        base = base.checkpoint(eager=True)
-
-    def joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """A join in which null groups meet each other."""
-        named = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-        match = functools.reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys))
-        return left.join(named, match, how).drop(*(f"_r_{k}" for k in keys))
-
-    sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > split_rows).select(*groups)
-    order = [F.col(_SORT).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    if hot.limit(1).count() == 0:
-        # No group needs splitting: one window per group gives positions and sizes.
-        whole = Window.partitionBy(*groups)
-        out = (base.withColumn(pos_col, (F.row_number().over(whole.orderBy(*order)) - 1).cast("long"))
-               .withColumn(size_col, F.count(F.lit(1)).over(whole).cast("long")).drop(_SORT))
-        return out if group_cols else out.drop(_GROUP)
-    # A range holds about half of split_rows at most, however large the largest group is.
-    pieces = max(pieces, 2 * sizes.agg(F.max("_n")).first()[0] // split_rows)
-    fractions = [i / pieces for i in range(1, pieces)]
-    bounds = (joined(base, F.broadcast(hot), groups)
-              .groupBy(*groups)
-              .agg(F.percentile_approx(_SORT, fractions, 10_000).alias("_bounds")))
-    piece = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_bounds", lambda b: b < F.col(_SORT))))
-    pieced = (joined(base, F.broadcast(bounds), groups, "left")
-              .withColumn(_PIECE, piece).drop("_bounds"))
-
-    ranked = pieced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*groups, _PIECE).orderBy(*order)) - 1)
-    counts = pieced.groupBy(*groups, _PIECE).agg(F.count(F.lit(1)).alias("_cnt"))
-    earlier = Window.partitionBy(*groups).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *groups, _PIECE,
-        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*groups)).alias(size_col))
-    out = (joined(ranked, offsets, [*groups, _PIECE])
-           .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
-           .withColumn(size_col, F.col(size_col).cast("long"))
-           .drop("_offset", "_local", _PIECE, _SORT))
-    return out if group_cols else out.drop(_GROUP)
+    base = (df if group_cols else df.withColumn(_GROUP, F.lit(0))).withColumn(_SORT, sort_value)
+    rows = in_ranges(base, [F.col(c).asc_nulls_first() for c in (*groups, _SORT, *tiebreak)], ranges).withColumn(
+        "_range", F.shiftright(_ROW, 33))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*groups, "_range").agg(F.min(_ROW).alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        *groups, "_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias(size_col))
+    out = joined(rows.drop(size_col), parts, [*groups, "_range"]).withColumn(pos_col, F.col(_ROW) + F.col("_shift"))
+    columns = [c for c in df.columns if c not in (pos_col, size_col)]
+    return out.select(*columns, pos_col, size_col)
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                       fractions: Mapping[str, float], count_col: str | None = None,
-                      **split) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """One row per group with each named percentile of ``value_col``.
 
     Percentile p is the value at position p·(n − 1) of the sorted non-null
     values, interpolated linearly between the two closest positions (the
     definition of Spark's ``percentile`` and DuckDB's ``quantile_cont``).
-    ``split`` passes ``split_rows``, ``pieces`` and ``materialize`` on.
+    Rows are counted by value first, so only different values are sorted.
     """
-    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
+    groups = list(group_cols) or [_GROUP]
+    values = df.select(*(group_cols or [F.lit(0).alias(_GROUP)]), F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = positions_within_groups(values, group_cols, F.col("_v"), (), "_pos", "_n", **split)
-    lows = {name: F.floor(F.lit(f) * (F.col("_n") - 1)) for name, f in fractions.items()}
-    highs = {name: F.ceil(F.lit(f) * (F.col("_n") - 1)) for name, f in fractions.items()}
-    wanted = None
-    for name in fractions:
-        hit = (F.col("_pos") == lows[name]) | (F.col("_pos") == highs[name])
-        wanted = hit if wanted is None else (wanted | hit)
-    picked = ranked.where(wanted)
-    aggs = [F.max("_n").alias("_n")]
-    for name in fractions:
-        aggs.append(F.max(F.when(F.col("_pos") == lows[name], F.col("_v"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_pos") == highs[name], F.col("_v"))).alias(f"_{name}_hi"))
-    grouped = picked.groupBy(*group_cols).agg(*aggs)
-    cols = [F.col(c) for c in group_cols]
+    counts = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    rows = in_ranges(counts, [F.col(c).asc_nulls_first() for c in (*groups, "_v")], ranges)
+    upto = running_sum(rows, groups, ["_v"], F.shiftright(_ROW, 33), F.col("_c"), "_upto")
+    sizes = rows.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    placed = joined(upto, sizes, groups)
+
+    def value_at(position: Column) -> Column:
+        """The value whose rows cover a position."""
+        return F.max(F.when((position < F.col("_upto")) & (position >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    aggregates = [F.first("_n").alias("_n")]
+    for name, f in fractions.items():
+        exact = F.lit(f) * (F.col("_n") - 1)
+        aggregates += [value_at(F.floor(exact)).alias(f"_{name}_lo"), value_at(F.ceil(exact)).alias(f"_{name}_hi")]
+    found = placed.groupBy(*groups).agg(*aggregates)
+    columns = [F.col(c) for c in group_cols]
     for name, f in fractions.items():
-        r = F.lit(f) * (F.col("_n") - 1)
-        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
-        cols.append((lo + (r - F.floor(r)) * (hi - lo)).alias(name))
+        exact, low, high = F.lit(f) * (F.col("_n") - 1), F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        columns.append((low + (exact - F.floor(exact)) * (high - low)).alias(name))
     if count_col:
-        cols.append(F.col("_n").alias(count_col))
-    return grouped.select(*cols)
+        columns.append(F.col("_n").alias(count_col))
+    return found.select(*columns)
 
 
 def tile_of_position(pos: Column, size: Column, tiles: int) -> Column:

@@ -1,10 +1,12 @@
 """Retail jobs with joins, layouts and written tables, against DuckDB and brute-force checks."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from orchard.operators.joins import range_lookup
 from orchard.operators.positions import exact_percentiles, positions_within_groups
 from orchard.operators.sketches import approx_distinct_counts
 from orchard.plans import events, retail, retail_io
@@ -65,8 +67,8 @@ def test_roundtrip_keeps_every_value(spark, tiny_dir):
 def test_positions_split_equals_plain(spark):
     rows = [(g, v, i) for i, (g, v) in enumerate([(0, 5.0), (0, 1.0), (0, 1.0), (0, None), (1, 2.0)] * 40)]
     df = spark.createDataFrame(rows, "g int, v double, i int")
-    split = positions_within_groups(df, ["g"], F.col("v"), ["i"], split_rows=3, pieces=4)
-    plain = positions_within_groups(df, ["g"], F.col("v"), ["i"], split_rows=10**9)
+    split = positions_within_groups(df, ["g"], F.col("v"), ["i"], ranges=40)
+    plain = positions_within_groups(df, ["g"], F.col("v"), ["i"], ranges=1)
     assert sorted(split.select("i", "pos", "group_size").collect()) == sorted(plain.select("i", "pos", "group_size").collect())
     got = sorted(plain.where("g = 0").orderBy("pos").select("pos").collect())
     assert [r.pos for r in got] == list(range(160))
@@ -75,7 +77,7 @@ def test_positions_split_equals_plain(spark):
 def test_exact_percentiles_split(spark):
     values = [float(x) for x in [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5]] * 7
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = exact_percentiles(df, [], "v", {"m": 0.5, "p": 0.9}, split_rows=5, pieces=3).first()
+    got = exact_percentiles(df, [], "v", {"m": 0.5, "p": 0.9}, ranges=4).first()
     s = sorted(values)
 
     def pct(p):
@@ -173,7 +175,7 @@ def test_config_etl_keeps_padding(spark, tmp_path):
 
 def test_null_groups_keep_their_rows_when_groups_are_split(spark):
     rows = spark.createDataFrame([(g, v) for g in ("a", None) for v in range(6)], "g string, v int")
-    placed = positions_within_groups(rows, ["g"], F.col("v"), split_rows=4, pieces=3).collect()
+    placed = positions_within_groups(rows, ["g"], F.col("v"), ranges=5).collect()
     assert sorted((r.g or "", r.v, r.pos, r.group_size) for r in placed) == [(g, v, v, 6) for g in ("", "a") for v in range(6)]
 
 
@@ -189,3 +191,18 @@ def test_event_props_must_be_valid_json(spark, tmp_path):
         f"{tmp_path}/events.parquet")
     found = {r.event_id: r.k for r in events.event_props_extract(spark, str(tmp_path)).collect()}
     assert found == {0: 5, 1: None, 2: None, 3: None, 4: None, 5: None}
+
+
+def test_range_lookup_in_bins(spark):
+    """Overlapping ranges from no width to very wide ones; the result is that of comparing each point with each range."""
+    rng = random.Random(3)
+    ranges = [(i, low, low + rng.choice([0.0, 0.5, 3.0, 1000.0, -1.0])) for i, low in
+              enumerate(float(rng.randint(-50, 50)) for _ in range(60))] + [(60, None, 1.0), (61, 5.0, None)]
+    points = [(i, rng.choice([None, float(rng.randint(-60, 60)), rng.uniform(-60, 60)])) for i in range(150)]
+    points += [(900 + i, 7.0) for i in range(20)]
+    expected = [(i, r[0]) for i, v in points for r in [
+        r for r in ranges if None not in (v, r[1], r[2]) and r[1] <= v <= r[2]] or [(None,)]]
+    p, r = spark.createDataFrame(points, "i int, v double"), spark.createDataFrame(ranges, "r int, low double, high double")
+    for limit in (0, 1000):
+        got = range_lookup(p, "v", r, "low", "high", max_broadcast_rows=limit).select("i", "r").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
