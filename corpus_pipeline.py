@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the stage before it kept. Between stages the documents are written to the shared
 checkpoint folder, so a lost executor costs at most the stage at work.
+
+Null and empty texts pass through like others: they aren't toxic, are near duplicates of each other, hold no private data
+and have no tokens. An empty table gives an empty result, and further columns are kept up to the last stage.
 """
 
 from __future__ import annotations
