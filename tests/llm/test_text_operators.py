@@ -65,12 +65,46 @@ def test_quality_counts(spark, docs, rows, nothing):
     assert quality_rules.judge_quality(spark, nothing).count() == 0
 
 
-def test_quality_limits_follow_the_group(spark):
-    clean = [(i, "plain", "a", 0.0, 0.0, 0.1) for i in range(900)] + [(i, "tags", "a", 0.2, 0.0, 0.1) for i in range(900)]
-    measures = spark.createDataFrame(clean, "doc_id int, source string, lang string, symbol_share double, "
-                                            "duplicate_line_share double, repeat_share double")
-    limits = {r.source: r.symbol_share_limit for r in quality_rules.adaptive_limits(measures).collect()}
-    assert limits["plain"] == pytest.approx(0.05) and limits["tags"] == pytest.approx(0.25)
+def test_quality_verdicts_follow_the_group(spark):
+    """Verdicts equal a plain computation, and a style usual in one source is rejected in another."""
+    rng, made = random.Random(9), []
+    for i in range(600):
+        lang, source = [("en", "prose"), ("en", "code"), ("de", "prose"), (None, None)][min(i % 7, 3)]
+        letters = rng.choices([3, 5, 7], [1, 4, 1 + 3 * (lang == "de")], k=rng.randint(30, 160))
+        marked = 0.5 if source == "code" else 0.1
+        text = " ".join("".join(rng.choices("aeinrstöß", k=n)) + ("();"[:rng.randint(1, 3)] if rng.random() < marked
+                                                                  else "") for n in letters)
+        made.append((i, text, lang, source))
+    coded = next(r[1] for r in made if r[3] == "code" and len(r[1].split()) > 100)
+    made += [(1000, coded, "de", "prose"), (1001, coded, "en", "code"), (1002, " ".join(["|x|"] * 20 + coded.split()), None, None),
+             (1003, " ".join(w * 6 for w in coded.split()), "en", "code"), (1004, None, "en", "prose"), (1005, coded, "fr", "one")]
+
+    def measures(ws):
+        joined = "".join(ws)
+        return (sum(not c.isalnum() for c in joined) / len(joined), math.log(len(set(ws))) / math.log(len(ws)),
+                len(joined) / len(ws))
+
+    found = {r.doc_id: r for r in quality_rules.judge_quality(
+        spark, spark.createDataFrame(made, "doc_id long, text string, lang string, source string")).collect()}
+    passed = [(r, measures(words(r[1]))) for r in made if not found[r[0]].base_failed]
+
+    def quartiles(chosen, at):
+        values = sorted(m[at] for r, m in passed if chosen(r))
+        return [values[math.ceil(q * len(values)) - 1] for q in (0.25, 0.75)], len(values)
+
+    for row, own in passed:
+        inside = []
+        for at in range(3):
+            levels = [quartiles(chosen, at) for chosen in (lambda r: r[2:] == row[2:], lambda r: r[2] == row[2],
+                                                            lambda r: True)]
+            limits = levels[2][0]
+            for quarter, n in (levels[1], levels[0]):
+                limits = [(n * a + 200 * b) / (n + 200) for a, b in zip(quarter, limits)]
+            widest = max(high - low for (low, high), _ in levels)
+            inside.append(limits[0] - 4 * widest <= own[at] <= limits[1] + 4 * widest)
+        assert found[row[0]].kept == all(inside), row
+    assert found[1001].kept and not found[1003].kept and not found[1004].kept
+    assert len({r.punctuation_share_most for r in found.values() if r.punctuation_share_most}) == 5
 
 
 def test_mix_meets_targets(spark, nothing):
