@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 100_000) -> DataFrame:
-    """Keys holding at least ``share`` of the rows and at least ``min_rows`` rows.
+    """Keys holding at least ``share`` of the rows and at least ``min_rows`` rows, with that count as ``_rows``.
 
     At most ``1 / share`` keys qualify, so the result is small enough to broadcast.
     Counting is a map-side combined aggregation; only the total reaches the driver.
@@ -17,35 +17,33 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 100_0
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     threshold = max(min_rows, share * total)
-    return counts.where(F.col("_rows") >= threshold).select(key)
+    return counts.where(F.col("_rows") >= threshold)
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                salts: int = 16, how: str = "inner", share: float = 0.01,
+                rows_per_task: int = 1_000_000, how: str = "inner", share: float = 0.01,
                 min_rows: int = 100_000, salt_from: Sequence[str] | None = None) -> DataFrame:
     """Equi-join where a few keys of ``big`` hold a large share of its rows.
 
-    Rows of the hot keys are spread over ``salts`` sub-keys by a hash of
-    ``salt_from`` (default: all columns of ``big``), which is deterministic, so
-    a lost task recomputes the same split. Only the matching rows of ``small``
-    are replicated ``salts`` times; every other key joins as usual. Inner and
+    Rows of each hot key are spread over two or more sub-keys of about ``rows_per_task``
+    rows by a hash of ``salt_from`` (default: all columns of ``big``), which is
+    deterministic, so a lost task recomputes the same split. Only the matching rows of
+    ``small`` are replicated, once per sub-key; every other key joins as usual. Inner and
     left joins only: replicating the right side would repeat its unmatched rows
     in an outer join.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins only")
-    hot = hot_keys(big, big_key, share, min_rows).withColumn("_hot", F.lit(True))
+    hot = hot_keys(big, big_key, share, min_rows).select(
+        big_key, F.greatest(F.lit(2), F.ceil(F.col("_rows") / rows_per_task)).cast("int").alias("_salts"))
     source = list(salt_from) if salt_from else big.columns
     salted_big = (big.join(F.broadcast(hot), big_key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"),
-                                              F.pmod(F.xxhash64(*source), F.lit(salts)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop("_hot"))
+                  .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*source), F.col("_salts")), F.lit(0)).cast("int"))
+                  .drop("_salts"))
     hot_small = hot.withColumnRenamed(big_key, small_key)
     salted_small = (small.join(F.broadcast(hot_small), small_key, "left")
-                    .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                                   .otherwise(F.array(F.lit(0)))))
-                    .drop("_hot"))
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+                    .drop("_salts"))
     cond = [salted_big[big_key] == salted_small[small_key], salted_big["_salt"] == salted_small["_salt"]]
     joined = salted_big.join(salted_small, cond, how)
     return joined.drop(salted_big["_salt"]).drop(salted_small["_salt"])
@@ -95,6 +93,11 @@ def range_lookup(points: DataFrame, value_col: str, ranges: DataFrame, low_col:
     return points.join(found, value == F.col("_value"), "left").drop("_value")
 
 
+def bucket_count(spark: SparkSession, rows: int, rows_per_bucket: int = 5_000_000) -> int:
+    """Buckets for tables whose larger one has ``rows`` rows: one for each core at least, none much over ``rows_per_bucket``."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_bucket))
+
+
 def save_bucketed(spark: SparkSession, df: DataFrame, table: str, key: str, buckets: int,
                   path: str) -> DataFrame:
     """Write ``df`` as a catalog table bucketed and sorted on ``key`` at ``path``.

@@ -801,20 +801,20 @@ def order_line_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # Join strategies
 
 
-def salted_product_join(spark: SparkSession, data_dir: str, salts: int = 16, hot_share: float = 0.01,
+def salted_product_join(spark: SparkSession, data_dir: str, rows_per_task: int = 1_000_000, hot_share: float = 0.01,
                         hot_min_rows: int = 1_000) -> DataFrame:
     """Inner join of lines to products where one product carries a tenth of the lines.
 
-    Products holding at least ``hot_share`` of the lines are split over
-    ``salts`` sub-keys (only their product rows are replicated), so no single
-    task receives the hot product's lines.
+    Products holding at least ``hot_share`` of the lines are split over sub-keys of
+    about ``rows_per_task`` lines (only their product rows are replicated), so no
+    single task receives the hot product's lines.
     """
     from orchard.operators.joins import salted_join
 
     lines = read_table(spark, data_dir, "order_lines").select(
         "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal")
     products = read_table(spark, data_dir, "products").select("product_id", "product_name", "product_category_id")
-    joined = salted_join(lines, products, "order_item_product_id", "product_id", salts=salts,
+    joined = salted_join(lines, products, "order_item_product_id", "product_id", rows_per_task,
                          share=hot_share, min_rows=hot_min_rows)
     return joined.select("order_item_id", "order_item_product_id", "order_item_subtotal", "product_name",
                          "product_category_id")

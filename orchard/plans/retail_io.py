@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.retail import MONEY, STATUS_CODES, money, money_sum, month_text, status_code
 from orchard.functions.text import strip_spaces
-from orchard.operators.joins import save_bucketed
+from orchard.operators.joins import bucket_count, save_bucketed
 from orchard.plans.retail import distinct_orders
 from orchard.session import build_session, work_path
 from orchard.tables import read_table
@@ -32,18 +32,19 @@ CUSTOMERS_SCHEMA = ("customer_id bigint, customer_fname string, customer_lname s
                     "customer_zipcode string")
 
 
-def bucketed_order_totals(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def bucketed_order_totals(spark: SparkSession, data_dir: str, rows_per_bucket: int = 5_000_000) -> DataFrame:
     """Line count and exact total per order, joined from tables bucketed on the order id.
 
     Both tables are written once with the same bucket count, each bucket as one
     sorted file; the join and the per-order aggregation then run without any
-    exchange.
+    exchange. The number of buckets follows the number of lines.
     """
+    raw_lines = read_table(spark, data_dir, "order_lines")
+    buckets = bucket_count(spark, raw_lines.count(), rows_per_bucket)  # counted from file footers
     root = work_path(spark, "bucketed_order_totals")
     tag = uuid.uuid4().hex[:8]
     orders = distinct_orders(spark, data_dir).select("order_id").repartition(buckets, "order_id")
-    lines = (read_table(spark, data_dir, "order_lines")
-             .select("order_item_id", "order_item_order_id", "order_item_subtotal")
+    lines = (raw_lines.select("order_item_id", "order_item_order_id", "order_item_subtotal")
              .dropDuplicates(["order_item_id"]).repartition(buckets, "order_item_order_id"))
     orders_t = save_bucketed(spark, orders, f"orders_by_id_{tag}", "order_id", buckets, f"{root}/orders")
     lines_t = save_bucketed(spark, lines, f"lines_by_order_{tag}", "order_item_order_id", buckets, f"{root}/lines")

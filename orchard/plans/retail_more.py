@@ -157,8 +157,9 @@ FROM (SELECT DISTINCT * FROM shop_orders)
 """
 
 
-def compact_orders(spark: SparkSession, data_dir: str, files: int = 4, target: str | None = None) -> DataFrame:
-    """Rewrite distinct orders as ``files`` files, each holding one order-date range sorted by date, and list them.
+def compact_orders(spark: SparkSession, data_dir: str, rows_per_file: int = 5_000_000,
+                   target: str | None = None) -> DataFrame:
+    """Rewrite distinct orders as files of about ``rows_per_file`` rows, each one date range sorted by date; list them.
 
     Range partitioning plus sorting within partitions gives each file a narrow
     min/max date, so date filters skip whole files. Returns one row per file
@@ -166,6 +167,7 @@ def compact_orders(spark: SparkSession, data_dir: str, files: int = 4, target: s
     """
     target = target or work_path(spark, "compact_orders")
     orders = distinct_orders(spark, data_dir)
+    files = -(-max(1, read_table(spark, data_dir, "shop_orders").count()) // rows_per_file)  # counted from file footers
     (orders.repartitionByRange(files, "order_date", "order_id").sortWithinPartitions("order_date", "order_id")
      .write.mode("errorifexists").parquet(target))
     back = spark.read.parquet(target).withColumn("file", F.input_file_name())

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql.utils import AnalysisException
-
-from orchard.sources.trades import ORDER_COLUMNS, earliest_orders, parse_orders
+from orchard.sources.trades import ORDER_COLUMNS, parse_orders
 from orchard.streaming.runner import batch_path, landed, latest_per_key, run_available
 
 RAW_SCHEMA = "received_at timestamp, line string"
@@ -61,31 +59,17 @@ def trade_parse(spark: SparkSession, source_dir: str, work_dir: str) -> DataFram
 def trade_side_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Buy and sell orders per five-second arrival window, each order counted once at its earliest copy.
 
-    Every micro-batch keeps its earliest copy per order, drops orders accepted
-    by any earlier batch, writes the accepted
-    orders and then its own per-window counts to folders keyed by batch id; a
-    replayed batch rewrites the same folders, so nothing is lost or repeated.
+    The stream's state keeps the earliest copy of every order id, and each micro-batch writes the orders whose earliest
+    copy is new or has changed. No batch reads what earlier ones wrote; the windows are counted when the result is read.
     """
-    accepted_dir, result_dir = f"{work_dir}/accepted", f"{work_dir}/out"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        first = earliest_orders(batch)
-        try:
-            prior = session.read.parquet(accepted_dir).where(F.col("batch") < batch_id)
-            fresh = first.join(prior.select("order_id"), "order_id", "left_anti")
-        except AnalysisException:
-            fresh = first
-        fresh.write.mode("overwrite").parquet(batch_path(accepted_dir, batch_id))
-        mine = session.read.parquet(batch_path(accepted_dir, batch_id))
-        counts = (mine.groupBy(F.window("received_at", "5 seconds").start.alias("batch_start"),
-                               F.when(F.col("is_buy"), "B").otherwise("S").alias("side"))
-                  .agg(F.count(F.lit(1)).alias("orders")))
-        counts.write.mode("overwrite").parquet(batch_path(result_dir, batch_id))
-
-    run_available(raw_orders(spark, source_dir), result_dir, f"{work_dir}/checkpoint", transform=lambda b, i: per_batch(b, i))
-    rows = landed(spark, result_dir, "batch_start timestamp, side string, orders bigint")
-    return rows.groupBy("batch_start", "side").agg(F.sum("orders").cast("long").alias("orders"))
+    first = (raw_orders(spark, source_dir).where("valid").groupBy("order_id")
+             .agg(F.min(F.struct("received_at", "line", "is_buy")).alias("f"))
+             .select("order_id", "f.received_at", "f.is_buy"))
+    run_available(first, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    rows = landed(spark, f"{work_dir}/out", "order_id bigint, received_at timestamp, is_buy boolean")
+    return latest_per_key(rows, ["order_id"]).groupBy(
+        F.window("received_at", "5 seconds").start.alias("batch_start"),
+        F.when(F.col("is_buy"), "B").otherwise("S").alias("side")).agg(F.count(F.lit(1)).alias("orders"))
 
 
 def top_clients_by_value(spark: SparkSession, source_dir: str, work_dir: str, top: int = 5) -> DataFrame:

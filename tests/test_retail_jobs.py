@@ -41,7 +41,7 @@ def test_matches_sql_odd(spark, query, sql):
 
 def test_salting_splits_hot_product(spark, tiny_dir):
     # A low threshold forces salting of the best seller; the result must equal the plain join.
-    result = retail.salted_product_join(spark, tiny_dir, salts=7, hot_share=0.05, hot_min_rows=1)
+    result = retail.salted_product_join(spark, tiny_dir, rows_per_task=50, hot_share=0.05, hot_min_rows=1)
     expected = duck(tiny_dir).execute(retail.SALTED_PRODUCT_JOIN_SQL).df()
     assert_same_rows(result, expected)
 

@@ -24,7 +24,8 @@ def test_matches_sql(spark, tiny_dir, query, sql):
 
 
 def test_compaction_keeps_rows_in_date_ranges(spark, tiny_dir):
-    files = retail_more.compact_orders(spark, tiny_dir, files=4).collect()
+    rows_per_file = -(-duck(tiny_dir).execute("SELECT count(*) FROM shop_orders").fetchone()[0] // 4)
+    files = retail_more.compact_orders(spark, tiny_dir, rows_per_file=rows_per_file).collect()
     total = duck(tiny_dir).execute("SELECT COUNT(*) FROM (SELECT DISTINCT * FROM shop_orders)").fetchall()[0][0]
     assert sum(f.rows for f in files) == total and len(files) <= 4
     ranges = sorted((f.first_date, f.last_date) for f in files)
