@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators.correlation import pearson_p_value, pearson_pairs, spearman_pairs
 from orchard.operators.positions import positions_within_groups
+from orchard.operators.running import last_known
 from orchard.tables import read_table
 
 # End of the open interval of the latest version of a user.
@@ -125,18 +126,16 @@ SELECT event_id, user_id, event_type, valid_from, COALESCE(nxt, TIMESTAMP '9999-
 def user_state_lookup(spark: SparkSession, data_dir: str, lag: str = "1 hour") -> DataFrame:
     """Each event with the event type of the user's version valid one hour before it.
 
-    Versions are half-open intervals; the lookup is an equi-join on the user plus
-    the interval predicate.
+    That version is the last event up to then. Versions and lookups are put in one order and the last known type is carried
+    along, day by day, so a user with very many events is neither compared with itself nor left to one task.
     """
-    events = read_table(spark, data_dir, "events")
-    versions = user_versions(events.distinct()).select(
-        F.col("user_id").alias("u"), "valid_from", "valid_to", F.col("event_type").alias("prior_type"))
-    probe = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
-        "event_id", "user_id", F.col("ts").cast("timestamp").alias("ts"))
-    at = F.col("ts") - F.expr(f"INTERVAL {lag}")
-    joined = probe.join(versions, (probe["user_id"] == versions["u"]) & (versions["valid_from"] <= at)
-                        & (at < versions["valid_to"]), "left")
-    return joined.select("event_id", "user_id", "ts", "prior_type")
+    events = read_table(spark, data_dir, "events").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withColumn(
+        "ts", F.col("ts").cast("timestamp"))
+    versions = events.distinct().select("user_id", F.col("ts").alias("at"), F.struct("event_id", "event_type").alias("version"))
+    lookups = events.select("user_id", (F.col("ts") - F.expr(f"INTERVAL {lag}")).alias("at"), "event_id", "ts")
+    rows = versions.unionByName(lookups, allowMissingColumns=True)
+    known = last_known(rows, ["user_id"], ["at"], F.date_trunc("day", "at"), "version", "known")
+    return known.where("ts IS NOT NULL").select("event_id", "user_id", "ts", F.col("known.event_type").alias("prior_type"))
 
 
 USER_STATE_LOOKUP_SQL = """

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orchard.sources.trades import ORDER_COLUMNS, parse_orders
-from orchard.streaming.runner import batch_path, landed, latest_per_key, run_available
+from orchard.streaming.runner import landed, latest_per_key, run_available
 
 RAW_SCHEMA = "received_at timestamp, line string"
 # Arrival times in the JSON records keep microseconds.
@@ -96,33 +100,43 @@ def trending_symbols(spark: SparkSession, source_dir: str, work_dir: str, top: i
     return ranked.where(F.col("rank") <= top).select("hour_start", "rank", "symbol", "amount")
 
 
+def orders_to_threshold(threshold: float):
+    """A state function that keeps each client's orders up to the one whose running value reaches ``threshold``.
+
+    No later order can change that, as values are never negative, so the state holds few orders of a client however many
+    it places. An alert comes out whenever the orders that led to it have changed.
+    """
+    columns = ["order_time", "order_id", "value"]
+
+    def follow(key: tuple[int], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = pd.DataFrame(dict(zip(columns, state.get if state.exists else ([], [], []))))
+        before = list(kept["order_id"])
+        for orders in arrived:
+            kept = pd.concat([kept, orders[columns]] if len(kept) else [orders[columns]])
+            kept = kept.drop_duplicates("order_id").sort_values(columns)
+            kept = kept[kept["value"].cumsum().shift(fill_value=0.0) < threshold]
+        state.update(tuple(kept[c].tolist() for c in columns))
+        last = kept.assign(client_id=key[0], running_value=kept["value"].cumsum()).tail(1)
+        if list(kept["order_id"]) != before and (last["running_value"] >= threshold).any():
+            yield last[["client_id", "order_id", "order_time", "running_value"]]
+
+    return follow
+
+
 def client_value_alerts(spark: SparkSession, source_dir: str, work_dir: str, threshold: float = 100_000.0) -> DataFrame:
     """One alert per client at the first order (by order time, then id) where its running value reaches ``threshold``.
 
-    Orders are landed per batch; each batch recomputes the crossing for the
-    clients it touched, so an order arriving late still moves the alert to the
-    right order. The latest alert per client is the result.
+    An order arriving late moves the alert to the right order; the latest alert per client is the result. Resent orders are
+    found among those in the state, or come after the alert and don't matter.
     """
-    orders_dir, alerts_dir = f"{work_dir}/orders", f"{work_dir}/out"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(batch_path(orders_dir, batch_id))
-        touched = session.read.parquet(batch_path(orders_dir, batch_id)).select("client_id").distinct()
-        history = (session.read.parquet(orders_dir).where(F.col("batch") <= batch_id)
-                   .join(touched, "client_id", "left_semi").dropDuplicates(["order_id"]))
-        order = Window.partitionBy("client_id").orderBy("order_time", "order_id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        running = history.withColumn("running_value", F.sum(F.col("amount") * F.col("price")).over(order))
-        crossing = (running.where(F.col("running_value") >= threshold).groupBy("client_id")
-                    .agg(F.min(F.struct("order_time", "order_id", "running_value")).alias("c")))
-        (crossing.select("client_id", F.col("c.order_id").alias("order_id"), F.col("c.order_time").alias("order_time"),
-                         F.col("c.running_value").alias("running_value"))
-         .write.mode("overwrite").parquet(batch_path(alerts_dir, batch_id)))
-
-    run_available(unique_orders(spark, source_dir), alerts_dir, f"{work_dir}/checkpoint",
-                  transform=lambda b, i: per_batch(b, i))
-    rows = landed(spark, alerts_dir, "client_id bigint, order_id bigint, order_time timestamp, running_value double")
+    orders = raw_orders(spark, source_dir).where("valid").select(
+        "client_id", F.unix_micros("order_time").alias("order_time"), "order_id", (F.col("amount") * F.col("price")).alias("value"))
+    alerts = orders.groupBy("client_id").applyInPandasWithState(
+        orders_to_threshold(threshold), "client_id long, order_id long, order_time long, running_value double",
+        "order_time array<long>, order_id array<long>, value array<double>", "update", GroupStateTimeout.NoTimeout)
+    run_available(alerts.withColumn("order_time", F.timestamp_micros("order_time")), f"{work_dir}/out",
+                  f"{work_dir}/checkpoint", mode="update")
+    rows = landed(spark, f"{work_dir}/out", "client_id bigint, order_id bigint, order_time timestamp, running_value double")
     return latest_per_key(rows, ["client_id"]).select("client_id", "order_id", "order_time", "running_value")
 
 

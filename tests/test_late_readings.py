@@ -59,3 +59,20 @@ def test_resent_order_counts_once(spark, tmp_path):
          .withColumn("received_at", F.to_timestamp("received_at")).write.mode("append").json(f"{tmp_path}/source"))
     found = trades.trade_parse(spark, f"{tmp_path}/source", str(tmp_path)).collect()
     assert sorted(r.order_id for r in found) == [1, 2]
+
+
+def test_late_orders_move_an_alert(spark, tmp_path):
+    """Made-up orders of (second, order id, client, value); each batch arrives as a file of its own."""
+    def alerts(name, *batches):
+        for i, batch in enumerate(batches):
+            lines = [(f"2024-06-03 10:00:{s:02d},{order},{client},AAA,1,{value},B",) for s, order, client, value in batch]
+            (spark.createDataFrame(lines, "line string").withColumn("received_at", F.lit(f"2024-06-03 11:00:0{i}").cast("timestamp"))
+             .select(F.to_json(F.struct("received_at", "line"), {"timestampFormat": trades.JSON_TIME_FORMAT}))
+             .coalesce(1).write.mode("append").text(f"{tmp_path}/{name}/source"))
+        found = trades.client_value_alerts(spark, f"{tmp_path}/{name}/source", f"{tmp_path}/{name}", threshold=100).collect()
+        return {r.client_id: (r.order_id, r.order_time.second, r.running_value) for r in found}
+
+    first = [(10, 1, 7, 60), (20, 2, 7, 50), (30, 3, 7, 500), (5, 4, 8, 99)]
+    assert alerts("first", first, [first[0], first[2]]) == {7: (2, 20, 110.0)}
+    assert alerts("late", first, [(15, 9, 7, 45), (5, 5, 8, 1)]) == {7: (9, 15, 105.0), 8: (5, 5, 100.0)}
+    assert alerts("earlier", first, [(1, 9, 7, 5)], [first[3]]) == {7: (2, 20, 115.0)}
