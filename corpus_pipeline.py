@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     kept = groups.where("doc_id = component_id").select(
         F.col("doc_id.id").alias("_kept_id"), F.col("doc_id.hash").alias("_kept_hash")).distinct()
     keyed = docs.withColumn("_hash", key["hash"])
-    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")),
+    return (keyed.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")),
                        "left_semi")
             .dropDuplicates(["doc_id", "_hash"]).select(*docs.columns))
 

@@ -108,7 +108,7 @@ def linked_by_neighbours(prints: DataFrame, radius: int) -> DataFrame:
     if radius % 2:
         outer = prints.select("fingerprint", F.explode(points(0, radius // 2 + 1)).alias("flip"))
         near = outer.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"))
-    return near.join(hubs, "point").where("fingerprint <> hub").select(
+    return near.join(hubs.hint("merge"), "point").where("fingerprint <> hub").select(
         F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct()
 
 
@@ -127,18 +127,19 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle: int = 4
                        for i, mask in enumerate(covering_masks(radius))))
     entries = nodes.select("fingerprint", F.explode(tables).alias("t")).select("fingerprint", "t.table", "t.key")
     shared = entries.groupBy("table", "key").count().where("count > 1")
-    met = materialise(spark, entries.join(shared, ["table", "key"]), "buckets")
+    met = materialise(spark, entries.join(shared.hint("merge"), ["table", "key"]), "buckets")
     small = met.where(F.col("count") <= BUCKET_LIMIT).groupBy("table", "key").agg(
         F.collect_list("fingerprint").alias("members"))
     crowded = met.where(F.col("count") > BUCKET_LIMIT).select("fingerprint").distinct()
     links = linked_in_buckets(small, radius).unionByName(linked_by_neighbours(crowded, radius))
 
-    roots = connected_components(spark, links)
+    # Merged joins: none of these tables passes through the driver.
+    roots = connected_components(spark, links).hint("merge")
     labelled = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = labelled.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = labelled.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(components.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,9 @@ def test_simhash_components(spark, docs, rows, nothing):
         for a in group:
             group[a] = min(group[b] for b in group if (a ^ b).bit_count() <= 4)
     first = {g: min((i for i, p in prints if group[p] == g and i is not None), default=None) for g in group.values()}
-    found = simhash.near_duplicate_groups(spark, docs).collect()
+    groups = simhash.near_duplicate_groups(spark, docs)
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()  # nothing passes through the driver
+    found = groups.collect()
     assert ordered((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in found) == ordered(
         (i, p, first[group[p]]) for i, p in prints)
     assert simhash.near_duplicate_groups(spark, nothing).count() == 0
