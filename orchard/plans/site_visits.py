@@ -113,7 +113,9 @@ def product_search(spark: SparkSession, data_dir: str, top: int = 3, output: str
     """
     root = output or work_path(spark, "product_search")
     log = requests(read_table(spark, data_dir, "web_log")).select(distinct_words(search_text(F.col("url"))).alias("words"))
-    searches = written(spark, log.where(F.size("words") > 0).groupBy("words").agg(F.count(F.lit(1)).alias("searches")), "searches")
+    # A search may have any number of words, so its rows for single words hold a number instead of all of them.
+    searches = written(spark, log.where(F.size("words") > 0).groupBy("words").agg(F.count(F.lit(1)).alias("searches")).select(
+        F.monotonically_increasing_id().alias("search_id"), "words", "searches"), "searches")
     names = read_table(spark, data_dir, "products").select("product_id", distinct_words(F.col("product_name")).alias("words"))
     total = names.count()
     weights = names.select(F.explode("words").alias("word")).groupBy("word").agg(
@@ -122,13 +124,13 @@ def product_search(spark: SparkSession, data_dir: str, top: int = 3, output: str
     alike = Window.partitionBy("words").orderBy("product_id")
     likely = names.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= top)
     postings = likely.select("product_id", F.explode("words").alias("word")).join(weights, "word")
-    asked = searches.select("words", "searches", F.explode("words").alias("word"))
-    scored = asked.join(postings, "word").groupBy("words", "searches", "product_id").agg(F.round(F.sum("weight"), 6).alias("score"))
-    best = Window.partitionBy("words").orderBy(F.col("score").desc(), "product_id")
+    asked = searches.select("search_id", F.explode("words").alias("word"))
+    scored = asked.join(postings, "word").groupBy("search_id", "product_id").agg(F.round(F.sum("weight"), 6).alias("score"))
+    best = Window.partitionBy("search_id").orderBy(F.col("score").desc(), "product_id")
     search = F.array_join("words", " ").alias("search")
-    (searches.join(asked.join(weights, "word", "left_semi"), "words", "left_anti").select(search, "searches")
-     .write.parquet(f"{root}/unanswered"))
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+    answered = asked.join(weights, "word", "left_semi").select("search_id").distinct()
+    searches.join(answered, "search_id", "left_anti").select(search, "searches").write.parquet(f"{root}/unanswered")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(searches, "search_id").select(
         search, "searches", "rank", "product_id", "score")
 
 

@@ -57,6 +57,17 @@ def test_searches(spark, log_dir, tmp_path):
     assert {tuple(r) for r in missed} == {("blue", 1), ("�", 1)}
 
 
+def test_search_of_very_many_words(spark, tmp_path):
+    # A made-up search of 20,000 words, of which a product has the last.
+    query = "+".join(f"w{i}" for i in range(20_000))
+    line = f'10.0.0.1 - - [01/May/2024:00:00:00 +0000] "GET /search?q={query} HTTP/1.1" 200 5 "-" "x" s 3'
+    pd.DataFrame({"received_at": [pd.Timestamp("2024-05-01")], "line": [line]}).to_parquet(
+        tmp_path / "web_log.parquet", coerce_timestamps="us")
+    pd.DataFrame({"product_id": [1, 2], "product_name": ["W19999 hat", "hat"]}).to_parquet(tmp_path / "products.parquet")
+    found = site_visits.product_search(spark, str(tmp_path), output=str(tmp_path / "out"))
+    assert [(r.product_id, r["rank"], len(r.search.split())) for r in found.collect()] == [(1, 1, 20_000)]
+
+
 def test_unanswered_searches_match_sql(spark, tiny_dir, tmp_path):
     site_visits.product_search(spark, tiny_dir, output=str(tmp_path / "out"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "out/unanswered")),
