@@ -16,6 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 
+#: A backlog of files is worked off in at most so many micro-batches.
+MOST_BATCHES = 6
+
+
+def files_per_batch(spark: SparkSession, source_dir: str) -> int:
+    """Files that each micro-batch takes, so that the folder's files make at most ``MOST_BATCHES`` batches.
+
+    A batch opens and saves the state of every task however few rows it brings, so its size has to follow the backlog.
+    """
+    return max(1, -(-len(spark.read.text(source_dir).inputFiles()) // MOST_BATCHES))
+
+
 def batch_path(output_dir: str, batch_id: int) -> str:
     return f"{output_dir}/batch={batch_id}"
 

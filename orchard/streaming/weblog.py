@@ -13,20 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.sources.weblog import REQUEST_COLUMNS, ad_category, parse_requests
-from orchard.streaming.runner import landed, latest_per_key, run_available
+from orchard.streaming.runner import files_per_batch, landed, latest_per_key, run_available
 
 RAW_SCHEMA = "received_at timestamp, line string"
 
 
-def request_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
+def request_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None,
                    drop_copies: bool = True) -> DataFrame:
     """Well-formed requests from a folder of raw log files, read as a stream.
 
     Exact copies (same arrival time and line) are removed, however late they come;
     ``drop_copies`` may be off when a later step makes copies harmless.
     """
-    raw = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(source_dir))
+    raw = (spark.readStream.schema(RAW_SCHEMA)
+           .option("maxFilesPerTrigger", files_per_trigger or files_per_batch(spark, source_dir)).parquet(source_dir))
     if drop_copies:
         raw = raw.dropDuplicates(["received_at", "line"])
     return parse_requests(raw).where("well_formed").select(*REQUEST_COLUMNS)
@@ -94,7 +94,7 @@ def active_sessions(spark: SparkSession, source_dir: str, work_dir: str, timeout
 
 
 def ip_sessions(spark: SparkSession, source_dir: str, work_dir: str, gap: str = "5 minutes",
-                files_per_trigger: int = 1) -> DataFrame:
+                files_per_trigger: int | None = None) -> DataFrame:
     """Sessions per client IP, closed by more than ``gap`` without a request.
 
     Late requests of any age count, and one that falls between two sessions joins them. The open and closed sessions

@@ -2,9 +2,11 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from orchard.session import work_path
+from orchard.streaming import weblog
 from orchard.streaming.runner import landed, latest_per_key, run_available
 
 
@@ -32,3 +34,13 @@ def test_nothing_landed_gives_empty_result(spark):
     root = work_path(spark, "runner-empty")
     rows = landed(spark, f"{root}/never-written", "user string, n bigint")
     assert rows.count() == 0 and rows.columns == ["user", "n", "batch"]
+
+
+@pytest.mark.parametrize("read,fmt", [(weblog.request_stream, "parquet")], ids=["requests"])
+def test_many_files_make_few_batches(spark, read, fmt):
+    root = work_path(spark, "runner-files")
+    # Thirteen files without any well-formed line or reading.
+    rows = spark.createDataFrame([(None, None)] * 13, "received_at timestamp, line string")
+    rows.repartition(13).write.option("ignoreNullFields", "false").format(fmt).save(f"{root}/src")
+    query = run_available(read(spark, f"{root}/src"), f"{root}/out", f"{root}/ck")
+    assert 1 < len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) <= 6
