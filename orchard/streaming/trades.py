@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orchard.sources.trades import ORDER_COLUMNS, parse_orders
-from orchard.streaming.runner import landed, latest_per_key, run_available
+from orchard.streaming.runner import files_per_batch, landed, latest_per_key, run_available
 
 RAW_SCHEMA = "received_at timestamp, line string"
 # Arrival times in the JSON records keep microseconds.
@@ -19,9 +19,9 @@ ORDER_SCHEMA = ("order_id bigint, order_time timestamp, client_id bigint, symbol
                 "price double, is_buy boolean, received_at timestamp")
 
 
-def raw_orders(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed order lines (valid or not) from text files of JSON records, read as a stream."""
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(source_dir)
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch(spark, source_dir)).text(source_dir)
     records = text.select(F.from_json("value", RAW_SCHEMA, {"timestampFormat": JSON_TIME_FORMAT}).alias("r")).select("r.*")
     return parse_orders(records)
 
@@ -109,16 +109,24 @@ def orders_to_threshold(threshold: float):
     columns = ["order_time", "order_id", "value"]
 
     def follow(key: tuple[int], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = pd.DataFrame(dict(zip(columns, state.get if state.exists else ([], [], []))))
-        before = list(kept["order_id"])
+        # A batch brings most clients a few orders, for which plain tuples take far less time than data frames.
+        kept = list(zip(*state.get)) if state.exists else []
+        before = [order_id for _, order_id, _ in kept]
+        running = 0.0
         for orders in arrived:
-            kept = pd.concat([kept, orders[columns]] if len(kept) else [orders[columns]])
-            kept = kept.drop_duplicates("order_id").sort_values(columns)
-            kept = kept[kept["value"].cumsum().shift(fill_value=0.0) < threshold]
-        state.update(tuple(kept[c].tolist() for c in columns))
-        last = kept.assign(client_id=key[0], running_value=kept["value"].cumsum()).tail(1)
-        if list(kept["order_id"]) != before and (last["running_value"] >= threshold).any():
-            yield last[["client_id", "order_id", "order_time", "running_value"]]
+            known = {order[1]: order for order in kept}
+            for order in zip(*(orders[c].tolist() for c in columns)):
+                known.setdefault(order[1], order)
+            kept, running = [], 0.0
+            for order in sorted(known.values()):
+                if running >= threshold:
+                    break
+                kept.append(order)
+                running += order[2]
+        state.update(tuple([order[i] for order in kept] for i in range(len(columns))))
+        if running >= threshold and [order_id for _, order_id, _ in kept] != before:
+            yield pd.DataFrame({"client_id": [key[0]], "order_id": [kept[-1][1]], "order_time": [kept[-1][0]],
+                                "running_value": [running]})
 
     return follow
 
