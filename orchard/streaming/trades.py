@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from orchard.session import written
 from orchard.sources.trades import ORDER_COLUMNS, parse_orders
 from orchard.streaming.runner import files_per_batch, landed, latest_per_key, run_available
 
@@ -152,12 +153,12 @@ def trade_vs_client_history(spark: SparkSession, source_dir: str, work_dir: str,
                             cutoff: str = "2024-06-06 00:00:00") -> DataFrame:
     """Each streamed order (order time from ``cutoff`` on) against its client's historical mean order value.
 
-    ``history`` holds the static orders; their per-client mean is joined to the
-    stream (a stream-static left join).
+    ``history`` holds the static orders; their per-client mean is worked out once, not
+    again in every batch, and joined to the stream (a stream-static left join).
     """
     cut = F.lit(cutoff).cast("timestamp")
-    means = (history.where(F.col("order_time") < cut).groupBy("client_id")
-             .agg(F.avg(F.col("amount") * F.col("price")).alias("history_mean")))
+    means = written(spark, history.where(F.col("order_time") < cut).groupBy("client_id")
+                    .agg(F.avg(F.col("amount") * F.col("price")).alias("history_mean")), "client_means")
     live = unique_orders(spark, source_dir).where(F.col("order_time") >= cut)
     joined = live.join(means, "client_id", "left").select(
         "order_id", "client_id", (F.col("amount") * F.col("price")).alias("order_value"), "history_mean")
