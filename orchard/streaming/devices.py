@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orchard.operators.running import previous, running_max, running_sum
-from orchard.streaming.runner import landed, latest_per_key, run_available
+from orchard.streaming.runner import files_per_batch, landed, latest_per_key, run_available
 
 READING_SCHEMA = ("arrival_time bigint, creation_time bigint, device string, reading_index bigint, model string, "
                   "user_name string, gt string, x double, y double, z double")
 READING_COLUMNS = ["arrival_time", "creation_time", "device", "reading_index", "model", "user_name", "gt", "x", "y", "z"]
 
 
-def reading_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def reading_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings with an ``event_time`` column."""
-    raw = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    raw = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch(spark, source_dir))
+           .parquet(source_dir))
     return raw.withColumn("event_time", F.timestamp_micros(F.expr("creation_time DIV 1000")))
 
 
@@ -91,9 +92,7 @@ def device_watermark_counts(spark: SparkSession, source_dir: str, work_dir: str,
     A window is emitted once, when the watermark passes its end; its state is
     then dropped, and readings arriving after that are discarded as late.
     """
-    raw = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    timed = raw.withColumn("event_time", F.timestamp_micros(F.expr("creation_time DIV 1000")))
-    counts = (timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["device", "reading_index"])
+    counts = (reading_stream(spark, source_dir).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["device", "reading_index"])
               .groupBy(F.window("event_time", "10 minutes").alias("w"), "user_name")
               .agg(F.count(F.lit(1)).alias("readings"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_name", "readings"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orchard.session import work_path
-from orchard.streaming import trades, weblog
+from orchard.streaming import devices, trades, weblog
 from orchard.streaming.runner import landed, latest_per_key, run_available
 
 
@@ -36,7 +36,8 @@ def test_nothing_landed_gives_empty_result(spark):
     assert rows.count() == 0 and rows.columns == ["user", "n", "batch"]
 
 
-@pytest.mark.parametrize("read,fmt", [(weblog.request_stream, "parquet"), (trades.raw_orders, "json")], ids=["requests", "orders"])
+@pytest.mark.parametrize("read,fmt", [(weblog.request_stream, "parquet"), (trades.raw_orders, "json"),
+                                      (devices.reading_stream, "parquet")], ids=["requests", "orders", "readings"])
 def test_many_files_make_few_batches(spark, read, fmt):
     root = work_path(spark, "runner-files")
     # Thirteen files without any well-formed line or reading.
