@@ -111,9 +111,15 @@ SELECT term, COUNT(*) AS df, ln((n.n + 1) / (COUNT(*) + 1)) AS idf FROM t, n WHE
 """
 
 
-def document_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of adjacent lower-cased token pairs per document."""
-    pairs = _documents(spark, data_dir).select(
+def document_bigrams(spark: SparkSession, data_dir: str, documents_per_task: int = 5_000) -> DataFrame:
+    """Counts of adjacent lower-cased token pairs per document.
+
+    The texts are dealt out by document before they are cut up, about ``documents_per_task`` to a task. So each text
+    is sent once, not every pair of its tokens.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-docs.count() // documents_per_task))  # from file footers
+    pairs = docs.repartition(tasks, "doc_id").select(
         "doc_id", F.explode(adjacent_pairs(whitespace_tokens(F.lower("text")))).alias("bigram"))
     return pairs.groupBy("doc_id", "bigram").agg(F.count(F.lit(1)).alias("count"))
 

@@ -30,6 +30,11 @@ def test_matches_sql(spark, tiny_dir, query, sql):
         check_against_sql(spark, query, sql, folder)
 
 
+def test_bigrams_send_texts_not_pairs(spark, tiny_dir):
+    plan = documents.document_bigrams(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate explode") < plan.index("Exchange")  # operators above come first
+
+
 def _texts(folder):
     return [r[0] for r in duck(folder).execute("SELECT text FROM documents").fetchall()]
 
