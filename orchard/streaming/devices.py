@@ -41,7 +41,7 @@ def unique_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landed_readings(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """All readings that have arrived, once each. The stream keeps no state; copies are dropped when the files are read."""
-    run_available(reading_stream(spark, source_dir), f"{work_dir}/readings", f"{work_dir}/checkpoint")
+    run_available(reading_stream(spark, source_dir), f"{work_dir}/readings", f"{work_dir}/checkpoint", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/readings", f"{READING_SCHEMA}, event_time timestamp")
     return rows.dropDuplicates(["device", "reading_index"])
 
@@ -54,7 +54,7 @@ def device_dedup(spark: SparkSession, source_dir: str, work_dir: str) -> DataFra
     rest = ["arrival_time", "device", "reading_index", "model", "gt", "x", "y", "z"]
     first = (reading_stream(spark, source_dir).groupBy("user_name", "creation_time", "event_time")
              .agg(F.min(F.struct(*rest)).alias("r")).select("user_name", "creation_time", "r"))
-    run_available(first, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(first, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "user_name string, creation_time bigint, r struct<arrival_time: bigint, "
                                             "device: string, reading_index: bigint, model: string, gt: string, "
                                             "x: double, y: double, z: double>")
@@ -69,7 +69,7 @@ def _window_counts(spark: SparkSession, source_dir: str, work_dir: str, width: s
     window = F.window("event_time", width, slide) if slide else F.window("event_time", width)
     counts = (readings.groupBy(window.alias("w"), key).agg(F.count(F.lit(1)).alias("readings"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "readings"))
-    run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode=mode)
+    run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode=mode, source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", f"window_start timestamp, window_end timestamp, {key} string, readings bigint")
     if mode == "append":
         return rows.drop("batch")
@@ -96,7 +96,7 @@ def device_watermark_counts(spark: SparkSession, source_dir: str, work_dir: str,
               .groupBy(F.window("event_time", "10 minutes").alias("w"), "user_name")
               .agg(F.count(F.lit(1)).alias("readings"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_name", "readings"))
-    run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="append")
+    run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="append", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "window_start timestamp, window_end timestamp, user_name string, readings bigint")
     return rows.drop("batch")
 
@@ -157,7 +157,7 @@ def device_activity_state(spark: SparkSession, source_dir: str, work_dir: str) -
         "user_name string, activity string, activity_start timestamp, activity_end timestamp, readings bigint",
         "b_ct bigint, b_dev string, b_idx bigint, has_b boolean, run_gt string, cts array<bigint>, "
         "devs array<string>, idxs array<bigint>", "update", GroupStateTimeout.NoTimeout)
-    run_available(runs, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(runs, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "user_name string, activity string, activity_start timestamp, "
                                             "activity_end timestamp, readings bigint")
     return latest_per_key(rows, ["user_name"]).select("user_name", "activity", "activity_start", "activity_end", "readings")
@@ -208,5 +208,5 @@ def score_readings(spark: SparkSession, source_dir: str, work_dir: str, model_pa
     readings = unique_readings(spark, source_dir).where(
         F.col("gt").isNotNull() & (F.col("reading_index") % 5 == 0)).select("device", "reading_index", "gt", "x", "y", "z")
     scored = model.transform(readings).select("device", "reading_index", "gt", F.col("predicted_gt").alias("prediction"))
-    run_available(scored, f"{work_dir}/out", f"{work_dir}/checkpoint")
+    run_available(scored, f"{work_dir}/out", f"{work_dir}/checkpoint", source_dir=source_dir)
     return landed(spark, f"{work_dir}/out", "device string, reading_index bigint, gt string, prediction string").drop("batch")

@@ -8,7 +8,8 @@ the row of the latest batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,49 @@ def files_per_batch(spark: SparkSession, source_dir: str) -> int:
     return max(1, -(-len(spark.read.text(source_dir).inputFiles()) // MOST_BATCHES))
 
 
+#: Source bytes for which a stream's state gets one more task.
+BYTES_PER_STATE_TASK = 64 << 20
+
+
+def state_settings(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Session settings for the state of a stream over ``source_dir``.
+
+    Every batch opens and saves a store for each task, however few rows that holds, so the tasks follow the size of the
+    source and the cores at hand. The stores lie on local disk and save only their changes, so they may outgrow the memory.
+    """
+    size = spark.read.format("binaryFile").load(source_dir).agg(F.sum("length")).first()[0] or 0
+    store = "spark.sql.streaming.stateStore"
+    return {"spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_STATE_TASK))),
+            f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            f"{store}.rocksdb.changelogCheckpointing.enabled": "true"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings that hold for what is started within the block; the session then gets its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def batch_path(output_dir: str, batch_id: int) -> str:
     return f"{output_dir}/batch={batch_id}"
 
 
 def run_available(stream: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "append",
                   transform: Callable[[DataFrame, int], DataFrame | None] | None = None,
-                  files_trigger: bool = True) -> StreamingQuery:
+                  files_trigger: bool = True, source_dir: str | None = None) -> StreamingQuery:
     """Process everything available now (in as many micro-batches as the source allows) and stop.
 
     ``transform`` may turn each micro-batch into the rows to write (or write
     them itself and return None). Progress lives in ``checkpoint_dir``: a
     later run with the same checkpoint continues after the last committed batch.
+    With ``source_dir``, the state is laid out for the size of that folder (fixed by the checkpoint's first run).
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch if transform is None else transform(batch, batch_id)
@@ -49,7 +81,9 @@ def run_available(stream: DataFrame, output_dir: str, checkpoint_dir: str, mode:
     writer = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if files_trigger else writer.trigger(once=True)
-    query = writer.start()
+    spark = stream.sparkSession
+    with session_settings(spark, state_settings(spark, source_dir) if source_dir else {}):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")

@@ -49,9 +49,9 @@ def trade_parse(spark: SparkSession, source_dir: str, work_dir: str) -> DataFram
              .groupBy("order_id", F.window("received_at", "1 day").alias("day"))
              .agg(F.min(F.struct("received_at", "line", *payload)).alias("f"))
              .select("order_id", F.col("day.start").alias("day"), "f"))
-    run_available(first, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(first, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     bad = parsed.where(~F.col("valid")).select("received_at", "line")
-    run_available(bad, f"{work_dir}/quarantine", f"{work_dir}/quarantine_checkpoint")
+    run_available(bad, f"{work_dir}/quarantine", f"{work_dir}/quarantine_checkpoint", source_dir=source_dir)
 
     rows = landed(spark, f"{work_dir}/out", "order_id bigint, day timestamp, f struct<received_at: timestamp, "
                                             "line: string, order_time: timestamp, client_id: bigint, symbol: string, "
@@ -70,7 +70,7 @@ def trade_side_counts(spark: SparkSession, source_dir: str, work_dir: str) -> Da
     first = (raw_orders(spark, source_dir).where("valid").groupBy("order_id")
              .agg(F.min(F.struct("received_at", "line", "is_buy")).alias("f"))
              .select("order_id", "f.received_at", "f.is_buy"))
-    run_available(first, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(first, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "order_id bigint, received_at timestamp, is_buy boolean")
     return latest_per_key(rows, ["order_id"]).groupBy(
         F.window("received_at", "5 seconds").start.alias("batch_start"),
@@ -81,7 +81,7 @@ def top_clients_by_value(spark: SparkSession, source_dir: str, work_dir: str, to
     """Leaderboard of the clients with the highest running order value (running totals kept as stream state)."""
     orders = unique_orders(spark, source_dir)
     totals = orders.groupBy("client_id").agg(F.sum(F.col("amount") * F.col("price")).alias("total_value"))
-    run_available(totals, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(totals, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     final = latest_per_key(landed(spark, f"{work_dir}/out", "client_id bigint, total_value double"), ["client_id"])
     best = final.orderBy(F.col("total_value").desc(), F.col("client_id")).limit(top)
     return best.select(F.row_number().over(Window.orderBy(F.col("total_value").desc(), F.col("client_id"))).cast("int")
@@ -93,7 +93,7 @@ def trending_symbols(spark: SparkSession, source_dir: str, work_dir: str, top: i
     orders = unique_orders(spark, source_dir)
     hourly = (orders.groupBy(F.window("order_time", "1 hour").start.alias("hour_start"), "symbol")
               .agg(F.sum("amount").cast("long").alias("amount")))
-    run_available(hourly, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(hourly, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     final = latest_per_key(landed(spark, f"{work_dir}/out", "hour_start timestamp, symbol string, amount bigint"),
                            ["hour_start", "symbol"])
     ranked = final.withColumn("rank", F.row_number().over(
@@ -163,7 +163,7 @@ def trade_vs_client_history(spark: SparkSession, source_dir: str, work_dir: str,
     joined = live.join(means, "client_id", "left").select(
         "order_id", "client_id", (F.col("amount") * F.col("price")).alias("order_value"), "history_mean")
     out = joined.withColumn("ratio", F.when(F.col("history_mean") != 0, F.col("order_value") / F.col("history_mean")))
-    run_available(out, f"{work_dir}/out", f"{work_dir}/checkpoint")
+    run_available(out, f"{work_dir}/out", f"{work_dir}/checkpoint", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "order_id bigint, client_id bigint, order_value double, "
                                             "history_mean double, ratio double")
     return rows.drop("batch").dropDuplicates(["order_id"])

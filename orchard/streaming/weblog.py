@@ -46,7 +46,7 @@ def web_log_metrics(spark: SparkSession, source_dir: str, work_dir: str) -> Data
     per_second = (req.select(F.date_trunc("second", "request_time").alias("second"),
                              F.explode(_metric_names()).alias("metric"))
                   .groupBy("second", "metric").agg(F.count(F.lit(1)).alias("value")))
-    run_available(per_second, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(per_second, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "second timestamp, metric string, value bigint")
     return latest_per_key(rows, ["second", "metric"]).select("second", "metric", "value")
 
@@ -59,7 +59,7 @@ def ad_clicks_sliding(spark: SparkSession, source_dir: str, work_dir: str,
               .groupBy(F.window("request_time", width, slide).alias("w"), "category")
               .agg(F.count(F.lit(1)).alias("clicks"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category", "clicks"))
-    run_available(clicks, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(clicks, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "window_start timestamp, window_end timestamp, category string, clicks bigint")
     return latest_per_key(rows, ["window_start", "category"]).select("window_start", "window_end", "category", "clicks")
 
@@ -81,9 +81,10 @@ def active_sessions(spark: SparkSession, source_dir: str, work_dir: str, timeout
     counts = (pairs.select(F.timestamp_seconds("m").alias("minute"), "session_id")
               .dropDuplicates(["minute", "session_id"])
               .groupBy("minute").agg(F.count(F.lit(1)).alias("active_sessions")))
-    run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update")
+    run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
     bounds = request_stream(spark, source_dir, drop_copies=False).agg(F.min("request_time").alias("lo"), F.max("request_time").alias("hi"))
-    run_available(bounds, f"{work_dir}/bounds", f"{work_dir}/bounds_checkpoint", mode="complete")
+    run_available(bounds, f"{work_dir}/bounds", f"{work_dir}/bounds_checkpoint", mode="complete",
+                  source_dir=source_dir)
 
     final = latest_per_key(landed(spark, f"{work_dir}/out", "minute timestamp, active_sessions bigint"), ["minute"])
     span = landed(spark, f"{work_dir}/bounds", "lo timestamp, hi timestamp").orderBy(F.col("batch").desc()).limit(1)
@@ -104,7 +105,7 @@ def ip_sessions(spark: SparkSession, source_dir: str, work_dir: str, gap: str =
     sessions = (req.groupBy("ip", F.session_window("request_time", gap).alias("span"))
                 .agg(F.count(F.lit(1)).alias("requests"))
                 .select("ip", F.col("span.start").alias("session_start"), F.col("span.end").alias("session_end"), "requests"))
-    run_available(sessions, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="complete")
+    run_available(sessions, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="complete", source_dir=source_dir)
     rows = landed(spark, f"{work_dir}/out", "ip string, session_start timestamp, session_end timestamp, requests bigint")
     latest = rows.agg(F.max("batch")).first()[0]
     return rows.where(F.col("batch") == F.lit(latest)).drop("batch")

@@ -45,3 +45,17 @@ def test_many_files_make_few_batches(spark, read, fmt):
     rows.repartition(13).write.option("ignoreNullFields", "false").format(fmt).save(f"{root}/src")
     query = run_available(read(spark, f"{root}/src"), f"{root}/out", f"{root}/ck")
     assert 1 < len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) <= 6
+
+
+def test_state_follows_the_source_not_the_session(spark):
+    root = work_path(spark, "runner-state")
+    _write(spark, f"{root}/src", [("a", datetime.datetime(2024, 1, 1))])
+    counts = spark.readStream.schema("user string, ts timestamp").parquet(f"{root}/src").groupBy("user").count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "50")
+        query = run_available(counts, f"{root}/out", f"{root}/ck", mode="update", source_dir=f"{root}/src")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
