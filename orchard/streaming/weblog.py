@@ -68,28 +68,29 @@ def active_sessions(spark: SparkSession, source_dir: str, work_dir: str, timeout
     """Sessions with a request in [t − timeout, t] at every whole minute t of the request-time range.
 
     Each request marks its session active at the whole minutes in
-    [request, request + timeout]. (minute, session) pairs are de-duplicated and
-    counted per minute in streaming state, whenever a request arrives. A second small stream
-    keeps the earliest and latest request time for the zero-filled minute range.
+    [request, request + timeout], and its own minute as one with a request. These marks are
+    de-duplicated and counted per minute in streaming state, whenever a request arrives. The
+    minutes with a request bound the zero-filled range, so the log is read once.
     """
     req = request_stream(spark, source_dir, drop_copies=False)
     r = F.unix_seconds("request_time")
     first = F.ceil(r / 60) * 60
     last = F.floor((r + timeout) / 60) * 60
-    pairs = req.select(F.explode(F.when(first <= last, F.sequence(first, last, F.lit(60)))
-                                 .otherwise(F.array().cast("array<bigint>"))).alias("m"), "session_id")
-    counts = (pairs.select(F.timestamp_seconds("m").alias("minute"), "session_id")
-              .dropDuplicates(["minute", "session_id"])
-              .groupBy("minute").agg(F.count(F.lit(1)).alias("active_sessions")))
+    active = F.when(first <= last, F.sequence(first, last, F.lit(60))).otherwise(F.array().cast("array<bigint>"))
+    own = F.struct((F.floor(r / 60) * 60).alias("m"), F.lit(None).cast("string").alias("session_id"),
+                   F.lit(False).alias("active"))
+    marks = req.select(F.explode(F.concat(F.array(own), F.transform(active, lambda m: F.struct(
+        m.alias("m"), F.col("session_id").alias("session_id"), F.lit(True).alias("active"))))).alias("k")).select("k.*")
+    counts = (marks.select(F.timestamp_seconds("m").alias("minute"), "session_id", "active")
+              .dropDuplicates(["minute", "session_id", "active"])
+              .groupBy("minute").agg(F.count_if("active").alias("active_sessions"),
+                                     F.bool_or(~F.col("active")).alias("requested")))
     run_available(counts, f"{work_dir}/out", f"{work_dir}/checkpoint", mode="update", source_dir=source_dir)
-    bounds = request_stream(spark, source_dir, drop_copies=False).agg(F.min("request_time").alias("lo"), F.max("request_time").alias("hi"))
-    run_available(bounds, f"{work_dir}/bounds", f"{work_dir}/bounds_checkpoint", mode="complete",
-                  source_dir=source_dir)
-
-    final = latest_per_key(landed(spark, f"{work_dir}/out", "minute timestamp, active_sessions bigint"), ["minute"])
-    span = landed(spark, f"{work_dir}/bounds", "lo timestamp, hi timestamp").orderBy(F.col("batch").desc()).limit(1)
-    minutes = span.select(F.explode(F.sequence(F.date_trunc("minute", "lo"), F.date_trunc("minute", "hi"),
-                                               F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+
+    final = latest_per_key(landed(spark, f"{work_dir}/out", "minute timestamp, active_sessions bigint, requested boolean"),
+                           ["minute"])
+    minutes = final.where("requested").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
     return minutes.join(final, "minute", "left").select(
         "minute", F.coalesce("active_sessions", F.lit(0)).cast("long").alias("active_sessions"))
 

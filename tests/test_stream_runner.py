@@ -1,6 +1,7 @@
 """The run-to-completion stream runner on small made-up files: batches, restarts and update-mode results."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,14 @@ def test_state_follows_the_source_not_the_session(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+
+
+def test_sessions_are_counted_in_one_reading_of_the_log(spark):
+    root = work_path(spark, "runner-sessions")
+    # Made-up requests of one session, the second four minutes after the first.
+    line = '10.0.0.1 - - [03/Jun/2024:00:0{}:30 +0000] "GET /cart HTTP/1.1" 200 1 "-" "Brows/1.0" 0000001c55 49'
+    spark.createDataFrame([(datetime.datetime(2024, 6, 3), line.format(m)) for m in (1, 5)],
+                          "received_at timestamp, line string").write.parquet(f"{root}/src")
+    got = {r.minute.minute: r.active_sessions for r in weblog.active_sessions(spark, f"{root}/src", root).collect()}
+    assert got == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
+    assert sorted(os.listdir(root.removeprefix("file:"))) == ["checkpoint", "out", "src"]
