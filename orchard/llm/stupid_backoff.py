@@ -57,10 +57,33 @@ class Block:
             longer[1:] = (self.grams[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) ^ word[1:]) * np.uint64(0xD6E8FEB86659FD93)
             self.grams.append(longer ^ (longer >> np.uint64(32)))
 
-    def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Which words end an n-gram; the sorted distinct n-grams, each word's number among them, and their counts."""
+    def ends(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words end an n-gram, and these n-grams."""
         whole = np.flatnonzero(self.place >= n - 1)
-        return whole, *np.unique(self.grams[n - 1][whole] >> self.drop, return_inverse=True, return_counts=True)
+        return whole, self.grams[n - 1][whole] >> self.drop
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values, each value's number among them, and their counts; for whole numbers from 0.
+
+    Numpy sorts plain numbers many times faster than it finds their order, so each value is sorted with its place in
+    its lowest bits. Values too wide for that lose their own lowest bits, and a second pass puts the few left in disorder right.
+    """
+    if not len(values):
+        return values, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    values, place_bits = values.astype(np.uint64, copy=False), len(values).bit_length()
+    lost = max(0, int(values.max()).bit_length() + place_bits - 64)
+    packed = (values >> np.uint64(lost) << np.uint64(place_bits)) | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & np.uint64((1 << place_bits) - 1)).astype(np.int64)
+    if lost:
+        order = order[np.argsort(values[order], kind="stable")]
+    ranged = values[order]
+    first = np.r_[True, ranged[1:] != ranged[:-1]]
+    number = np.empty(len(values), np.int64)
+    number[order] = np.cumsum(first) - 1
+    return ranged[first], number, np.diff(np.flatnonzero(np.r_[first, True]))
+
 
 
 def questions(docs: DataFrame, order: int, buckets: int, most_words: int) -> DataFrame:
@@ -73,7 +96,8 @@ def questions(docs: DataFrame, order: int, buckets: int, most_words: int) -> Dat
         yield -1 - xxhash.xxh32_intdigest(name) % buckets, name, 0, b"".join(len(p).to_bytes(8, "little") + p for p in (
             pack(words), pack(block.tokens), pack(block.sizes))), None, ids
         for n in range(1, order + 1):
-            _, grams, _, counts = block.distinct(n)
+            # Plain sorting, as no word's number is needed here.
+            grams, counts = np.unique(block.ends(n)[1], return_counts=True)
             cuts = np.searchsorted(grams, [(b << bits) // buckets for b in range(buckets + 1)])
             for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
@@ -118,7 +142,7 @@ def answer(asked: pa.Table) -> pa.Table:
     for n in sorted(set(asked.column("n").to_pylist())):
         rows = [r for r in asked.to_pylist() if r["n"] == n]
         grams = [np.cumsum(unpack(r["grams"]), dtype=np.uint64) for r in rows]
-        _, number = np.unique(np.concatenate(grams), return_inverse=True)
+        _, number, _ = numbered(np.concatenate(grams))
         totals = np.bincount(number, np.concatenate([unpack(r["counts"]) for r in rows])).astype(np.uint64)[number]
         for row, part in zip(rows, np.split(totals, np.cumsum([len(g) for g in grams])[:-1])):
             answers.append(row | {"grams": None, "counts": pack(part)})
@@ -136,10 +160,10 @@ def score_block(rows: pa.Table, order: int, bits: int, backoff: float, unseen: f
     block = Block(parts[0], parts[1].astype(np.int64), parts[2].astype(np.int64), order, bits)
     seen = []
     for n in range(1, order + 1):
-        whole, grams, number, _ = block.distinct(n)
+        whole, ending = block.ends(n)
+        grams, number, _ = numbered(ending)
         totals = np.concatenate([np.zeros(0, np.uint64), *(unpack(r["counts"]) for r in rows if r["n"] == n)])
-        _, pair, own_counts = np.unique(block.document[whole] * max(len(grams), 1) + number, return_inverse=True,
-                                        return_counts=True)
+        _, pair, own_counts = numbered(block.document[whole] * max(len(grams), 1) + number)
         elsewhere = np.zeros(len(block.tokens))
         elsewhere[whole] = totals[number] - own_counts[pair].astype(float)
         seen.append(elsewhere)

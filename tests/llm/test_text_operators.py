@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -270,6 +271,16 @@ def test_backoff_scores(spark, docs, rows, nothing):
     assert stupid_backoff.score_documents(spark, nothing).count() == 0
 
 
+def test_numbering_equals_plain_order():
+    rng = np.random.default_rng(4)
+    for width in (1, 20, 50, 63):
+        # Few distinct values, and neighbours that differ in their lowest bits only.
+        values = rng.integers(0, 1 << width, 500, dtype=np.uint64)[rng.integers(0, 500, 5000)]
+        values ^= rng.integers(0, 2, 5000, dtype=np.uint64)
+        for got, want in zip(stupid_backoff.numbered(values), np.unique(values, return_inverse=True, return_counts=True)):
+            assert np.array_equal(got, want)
+
+
 def test_compression_fingerprints(spark, docs, rows, nothing):
     texts = ordered((r[0], r[1] or "") for r in rows)
     following = [t for _, t in texts[1:]] + [texts[0][1]]
